@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.schemas import SCHEMAS
 from marketlens.operators import views
 from marketlens.operators.constraints import new_order_is_valid
-from marketlens.operators.quality import date_anomaly_flags
+from marketlens.operators.quality import DATE_ANOMALY_NAMES, date_anomaly_flags
 from marketlens.operators.reports import negative_reason
 from marketlens.session import output_dir, path_exists
 from marketlens.sources.tables import Tables, read_tables
@@ -98,7 +98,7 @@ def orders_stream_intake(spark: SparkSession, tables_dir: str, source: str | Non
 # Quality counters ------------------------------------------------------------------------
 
 AMOUNT_CHECKS = ("order_items.price", "order_items.freight_value", "order_payments.payment_value")
-COUNTER_NAMES = AMOUNT_CHECKS + tuple(name for name, _ in date_anomaly_flags())
+COUNTER_NAMES = AMOUNT_CHECKS + DATE_ANOMALY_NAMES
 
 
 def _flags(df: DataFrame, checks: list[tuple[str, object]]) -> DataFrame:
