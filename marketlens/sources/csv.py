@@ -18,6 +18,10 @@ from marketlens.functions.schemas import SCHEMAS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _BOM = "﻿"
+# The parser hands an unquoted empty field over as ``nullValue`` and a quoted
+# empty field as ``emptyValue``; a marker that never occurs in data keeps the
+# two apart, and Spark turns the marker into NULL.
+_NULL_MARKER = "\u0000null\u0000"
 
 
 def _reader(spark: SparkSession):
@@ -47,7 +51,7 @@ def load_csv_typed(spark: SparkSession, table: str, path: str, verify: bool = Tr
     """
     schema = SCHEMAS[table]
     df = (_reader(spark).schema(schema).option("mode", "FAILFAST")
-          .option("enforceSchema", True).option("nullValue", "").option("emptyValue", "")
+          .option("enforceSchema", True).option("nullValue", _NULL_MARKER).option("emptyValue", "")
           .csv(path))
     if verify:
         full_parse(df)
