@@ -16,7 +16,7 @@ from marketlens.functions.domain import elapsed_seconds, is_commercial, month_la
 from marketlens.functions.exact import mean, ratio
 from marketlens.functions.schemas import UNKNOWN_CATEGORY
 from marketlens.operators.ids import dense_index, small_index
-from marketlens.operators.views import distinct_on
+from marketlens.operators.views import unique_rows
 from marketlens.sources.tables import Tables
 
 
@@ -36,8 +36,12 @@ class Mart:
                                                self.calendar, self.dictionaries, self.sellers)))
 
 
+_ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp",
+                  "order_delivered_customer_date", "order_estimated_delivery_date"]
+
+
 def _commercial_orders(t: Tables) -> DataFrame:
-    return distinct_on(t.shop_orders, "order_id").filter(is_commercial())
+    return unique_rows(t.shop_orders, "shop_orders", _ORDER_COLUMNS).filter(is_commercial())
 
 
 def mart_items(tables: Tables) -> DataFrame:
@@ -47,9 +51,11 @@ def mart_items(tables: Tables) -> DataFrame:
     names of spaces or tabs are kept. The English name replaces the name
     when one exists.
     """
-    items = distinct_on(tables.order_items, "order_id")
+    items = unique_rows(tables.order_items, "order_items",
+                        ["order_id", "order_item_id", "product_id", "seller_id", "price",
+                         "freight_value"])
     orders = _commercial_orders(tables).select("order_id")
-    products = tables.products.distinct().select("product_id", "product_category_name")
+    products = unique_rows(tables.products, "products", ["product_id", "product_category_name"])
     categories = tables.product_categories.distinct()
     name = F.col("product_category_name")
     source = F.when(name.isNull() | (name == ""), F.lit(UNKNOWN_CATEGORY)).otherwise(name)
@@ -70,7 +76,8 @@ def _mart_order_candidates(tables: Tables, items: DataFrame) -> DataFrame:
         F.sum("price").cast("decimal(22,2)").alias("revenue"),
         F.sum("freight").cast("decimal(22,2)").alias("freight"),
         F.count(F.lit(1)).alias("item_count"))
-    customers = distinct_on(tables.customers, "customer_id").select(
+    customers = unique_rows(tables.customers, "customers",
+                            ["customer_id", "customer_unique_id", "customer_state"]).select(
         "customer_id", "customer_unique_id", F.col("customer_state").alias("state"))
     return (_commercial_orders(tables).join(item_totals, "order_id")
             .join(customers, "customer_id"))
@@ -83,7 +90,8 @@ def mart_orders(tables: Tables, items: DataFrame | None = None) -> DataFrame:
     the mean of the order's scores, both rounded half-up to 4 places.
     """
     items = items if items is not None else mart_items(tables)
-    reviews = distinct_on(tables.order_reviews, "order_id").groupBy("order_id").agg(
+    reviews = unique_rows(tables.order_reviews, "order_reviews", ["order_id", "review_score"],
+                          "order_id").groupBy("order_id").agg(
         mean(F.col("review_score"), 4, "decimal(12,4)").alias("review_score"))
     orders = (_mart_order_candidates(tables, items)
               .filter(F.col("order_purchase_timestamp").isNotNull())
@@ -103,7 +111,8 @@ def mart_orders(tables: Tables, items: DataFrame | None = None) -> DataFrame:
 
 def mart_payments(tables: Tables, orders: DataFrame) -> DataFrame:
     """Payments of mart orders, with defaults for empty type, installments and value."""
-    payments = distinct_on(tables.order_payments, "order_id")
+    payments = unique_rows(tables.order_payments, "order_payments", [
+        "order_id", "payment_type", "payment_installments", "payment_value"])
     ptype = F.col("payment_type")
     return payments.join(orders.select("order_id", "month"), "order_id").select(
         "order_id", "month",
@@ -147,7 +156,7 @@ def mart_sellers(tables: Tables, items: DataFrame | None = None) -> DataFrame:
     """Sellers of mart items indexed by id; unknown sellers get 'NA' and 'unknown'."""
     items = items if items is not None else mart_items(tables)
     ids = items.select(F.col("seller_id").alias("id")).distinct()
-    sellers = tables.sellers.distinct().select(
+    sellers = unique_rows(tables.sellers, "sellers").select(
         F.col("seller_id").alias("id"), F.col("seller_state"), F.col("seller_city"),
         F.lit(True).alias("_listed"))
     joined = ids.join(sellers, "id", "left").select(

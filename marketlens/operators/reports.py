@@ -275,7 +275,9 @@ def review_by_category(tables: Tables, enriched: DataFrame | None = None) -> Dat
     materialises the pairs.
     """
     e = _commercial(_enriched(tables, enriched))
-    per_order = views.distinct_on(tables.order_reviews, "order_id").groupBy("order_id").agg(
+    reviews = views.unique_rows(tables.order_reviews, "order_reviews",
+                                ["order_id", "review_score"], "order_id")
+    per_order = reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("score_n"),
         F.count_if(F.col("review_score") <= 2).alias("negative_n"))
@@ -312,7 +314,8 @@ def negative_review_reasons(tables: Tables, summary: DataFrame | None = None) ->
 
 def payment_type_mix(tables: Tables) -> DataFrame:
     """All payments by type: rows, orders, value, share of total and rank."""
-    p = views.distinct_on(tables.order_payments, "order_id")
+    p = views.unique_rows(tables.order_payments, "order_payments",
+                          ["order_id", "payment_type", "payment_value"])
     grouped = p.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("payment_rows"),
         F.countDistinct("order_id").alias("orders"),
@@ -327,7 +330,8 @@ def payment_type_mix(tables: Tables) -> DataFrame:
 
 def installment_profile(tables: Tables) -> DataFrame:
     """All payments by number of installments, 0 and NULL included."""
-    p = views.distinct_on(tables.order_payments, "order_id")
+    p = views.unique_rows(tables.order_payments, "order_payments",
+                          ["order_id", "payment_installments", "payment_value"])
     return (p.groupBy("payment_installments").agg(
         F.count(F.lit(1)).alias("payment_rows"),
         F.countDistinct("order_id").alias("orders"),

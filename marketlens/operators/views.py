@@ -17,27 +17,61 @@ from marketlens.operators.cleaning import clean_categories
 from marketlens.sources.tables import Tables
 
 
+# What the raw tables guarantee about repeated rows. In these tables, rows
+# that share a primary key are exact copies, so collapsing repeats on the key
+# alone is exact and lets the scan read only the columns a report needs.
+KEY_COPIES = {
+    "customers": ("customer_id",),
+    "products": ("product_id",),
+    "shop_orders": ("order_id",),
+    "order_items": ("order_id", "order_item_id"),
+}
+# Tables that hold no row twice.
+NO_REPEATS = ("order_payments", "sellers", "product_categories")
+
+
 def distinct_on(df: DataFrame, *key: str) -> DataFrame:
     """Collapse exact repeated rows with a single shuffle on ``key``.
 
-    Hash partitioning on the key also satisfies the all-column grouping of
-    the de-duplication, and later joins and aggregations on the same key
-    reuse it instead of shuffling again.
+    Hash partitioning on the key also satisfies the all-column de-duplication,
+    and later joins and aggregations on the same key reuse it instead of
+    shuffling again.
     """
     return df.repartition(*[F.col(k) for k in key]).distinct()
 
 
-def prepared(tables: Tables) -> Tables:
-    """Cleaned categories, exact repeated rows counted once."""
-    return clean_categories(tables)
-
+def unique_rows(df: DataFrame, table: str, columns: list[str] | None = None,
+                partition_key: str | None = None) -> DataFrame:
+    """Rows of ``table`` with exact repeats counted once, projected to ``columns``.
 
-def _orders(t: Tables) -> DataFrame:
-    return distinct_on(t.shop_orders, "order_id")
+    Tables whose repeated keys are copies collapse on the key, shuffling
+    only the projected columns; tables without repeats are only projected.
+    Other tables collapse on the projected columns plus a 96-bit fingerprint
+    of the whole row, so wide text columns are hashed where they are read
+    and never shuffled.
+    """
+    cols = list(columns or df.columns)
+    if table in NO_REPEATS:
+        return df.select(*cols)
+    if table in KEY_COPIES:
+        key = KEY_COPIES[table]
+        keep = cols + [k for k in key if k not in cols]
+        part = [partition_key] if partition_key else list(key)
+        out = df.select(*keep).repartition(*[F.col(k) for k in part]).dropDuplicates(list(key))
+        return out.select(*cols)
+    if set(cols) == set(df.columns):
+        out = df.select(*cols)
+        return out.repartition(F.col(partition_key)).distinct() if partition_key else out.distinct()
+    fingerprint = [F.xxhash64(*df.columns).alias("_fp64"), F.hash(*df.columns).alias("_fp32")]
+    out = df.select(*cols, *fingerprint)
+    if partition_key:
+        out = out.repartition(F.col(partition_key))
+    return out.distinct().drop("_fp64", "_fp32")
 
 
-def _customers(t: Tables) -> DataFrame:
-    return distinct_on(t.customers, "customer_id")
+def prepared(tables: Tables) -> Tables:
+    """Cleaned categories, exact repeated rows counted once."""
+    return clean_categories(tables)
 
 
 def order_items_enriched(tables: Tables, cleaned: bool = False) -> DataFrame:
@@ -48,13 +82,14 @@ def order_items_enriched(tables: Tables, cleaned: bool = False) -> DataFrame:
     'unknown'. Non-commercial items are flagged, not dropped.
     """
     t = tables if cleaned else prepared(tables)
-    items = distinct_on(t.order_items, "order_id")
-    orders = _orders(t).select(
-        "order_id", "customer_id", "order_status", "order_purchase_timestamp")
-    customers = _customers(t).select(
-        "customer_id", "customer_unique_id", "customer_state", "customer_city")
-    products = t.products.distinct().select("product_id", "product_category_name")
-    sellers = t.sellers.distinct().select("seller_id", "seller_state", "seller_city")
+    items = unique_rows(t.order_items, "order_items", [
+        "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"])
+    orders = unique_rows(t.shop_orders, "shop_orders", [
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp"])
+    customers = unique_rows(t.customers, "customers", [
+        "customer_id", "customer_unique_id", "customer_state", "customer_city"])
+    products = unique_rows(t.products, "products", ["product_id", "product_category_name"])
+    sellers = unique_rows(t.sellers, "sellers", ["seller_id", "seller_state", "seller_city"])
     categories = t.product_categories.distinct()
 
     joined = (items.join(orders, "order_id")
@@ -84,20 +119,29 @@ def order_summary(tables: Tables, cleaned: bool = False) -> DataFrame:
     time is in whole days, truncated toward zero.
     """
     t = tables if cleaned else prepared(tables)
-    items = (distinct_on(t.order_items, "order_id").groupBy("order_id").agg(
+    items = (unique_rows(t.order_items, "order_items",
+                         ["order_id", "product_id", "price", "freight_value"], "order_id")
+             .groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items_count"),
         F.countDistinct("product_id").alias("distinct_products"),
         F.sum("price").alias("revenue"),
         F.sum("freight_value").alias("freight_value")))
-    payments = (distinct_on(t.order_payments, "order_id").groupBy("order_id").agg(
+    payments = (unique_rows(t.order_payments, "order_payments",
+                            ["order_id", "payment_value", "payment_installments"])
+                .groupBy("order_id").agg(
         F.sum("payment_value").alias("payment_value"),
         F.max("payment_installments").alias("max_installments")))
-    reviews = (distinct_on(t.order_reviews, "order_id").groupBy("order_id").agg(
+    reviews = (unique_rows(t.order_reviews, "order_reviews", ["order_id", "review_score"],
+                           "order_id").groupBy("order_id").agg(
         mean(F.col("review_score"), 2, "decimal(4,2)").alias("avg_review_score"),
         F.min("review_score").alias("min_review_score")))
-    customers = _customers(t).select("customer_id", "customer_unique_id", "customer_state")
+    customers = unique_rows(t.customers, "customers",
+                            ["customer_id", "customer_unique_id", "customer_state"])
+    orders = unique_rows(t.shop_orders, "shop_orders", [
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp",
+        "order_delivered_customer_date", "order_estimated_delivery_date"])
 
-    joined = (_orders(t)
+    joined = (orders
               .join(items, "order_id", "left")
               .join(payments, "order_id", "left")
               .join(reviews, "order_id", "left")
