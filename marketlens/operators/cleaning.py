@@ -46,8 +46,21 @@ def backfill_categories(categories: DataFrame, products: DataFrame) -> DataFrame
 
 
 def clean_categories(tables: Tables) -> Tables:
-    """Apply the three cleaning steps in order and return the new bundle."""
-    categories = ensure_unknown_category(tables.product_categories)
+    """Apply the three cleaning steps in order and return the new bundle.
+
+    The dimension steps run as one aggregation: every candidate row is tagged
+    with a priority (an existing dimension row, then the fallback, then a name
+    products use) and each name keeps its highest-priority English name. That
+    equals ensure-then-backfill, in a single shuffle with map-side merging.
+    """
     products = fill_blank_categories(tables.products)
-    categories = backfill_categories(categories, products)
+    existing = tables.product_categories.select(_KEY, _ENGLISH, F.lit(0).alias("_priority"))
+    fallback = existing.sparkSession.createDataFrame(
+        [(UNKNOWN_CATEGORY, UNKNOWN_CATEGORY, 1)], f"{_KEY} string, {_ENGLISH} string, _priority int")
+    used = (products.select(_KEY).filter(F.col(_KEY).isNotNull())
+            .select(_KEY, F.col(_KEY).alias(_ENGLISH), F.lit(2).alias("_priority")))
+    candidates = existing.unionByName(fallback).unionByName(used)
+    best = F.min_by(F.struct(F.col(_ENGLISH).alias("e")), F.col("_priority"))
+    categories = (candidates.groupBy(_KEY).agg(best.alias("_best"))
+                  .select(_KEY, F.col("_best.e").alias(_ENGLISH)))
     return tables.with_tables(product_categories=categories, products=products)

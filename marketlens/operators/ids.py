@@ -29,7 +29,12 @@ def dense_index(df: DataFrame, order: list[Column], name: str, start: int = 0,
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Identical rows may take their ids in any order, so a tiebreak taken from
+    # the input position spreads a heavily repeated value over several range
+    # partitions instead of one. It is deterministic for the same input files.
+    with_tie = df.withColumn("_tie", F.monotonically_increasing_id())
+    full_order = [*order, F.col("_tie").asc()]
+    ranged = with_tie.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     numbered = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(part, _LOCAL_BITS)
@@ -42,7 +47,7 @@ def dense_index(df: DataFrame, order: list[Column], name: str, start: int = 0,
     offsets = F.broadcast(offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset")))
     return (numbered.join(offsets, "_part")
             .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start)).cast("bigint"))
-            .drop("_mid", "_part", "_local", "_offset"))
+            .drop("_mid", "_part", "_local", "_offset", "_tie"))
 
 
 def small_index(df: DataFrame, order: list[Column], name: str, start: int = 0,

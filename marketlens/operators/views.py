@@ -90,10 +90,12 @@ def order_items_enriched(tables: Tables, cleaned: bool = False) -> DataFrame:
         "customer_id", "customer_unique_id", "customer_state", "customer_city"])
     products = unique_rows(t.products, "products", ["product_id", "product_category_name"])
     sellers = unique_rows(t.sellers, "sellers", ["seller_id", "seller_state", "seller_city"])
-    categories = t.product_categories.distinct()
+    categories = t.product_categories
 
+    # Orders meet customers at order grain, so the shuffle on the customer key
+    # moves order rows rather than item rows.
+    orders = orders.join(customers, "customer_id")
     joined = (items.join(orders, "order_id")
-              .join(customers, "customer_id")
               .join(products, "product_id")
               .join(sellers, "seller_id")
               .join(categories, "product_category_name", "left"))
