@@ -28,7 +28,11 @@ def dedup_table(df: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, DataFra
     by_key = keyed.repartition(*[F.col(k) for k in key])
     distinct_rows = by_key.distinct()
     per_key = distinct_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants"))
-    kept = by_key.dropDuplicates(list(key))
+    # Of differing rows under one key, keep the smallest, so a recomputed
+    # stage always keeps the same row.
+    others = [c for c in df.columns if c not in key]
+    kept = (distinct_rows.groupBy(*key).agg(F.min(F.struct(*others)).alias("_row"))
+            .select(*key, "_row.*").select(*df.columns))
     out = kept.unionByName(unkeyed)
     stats = per_key.agg(F.count_if(F.col("_variants") > 1).alias("conflicting_keys"))
     return out, stats

@@ -4,8 +4,8 @@ Orders and reviews form a bipartite graph with one edge per review row. A
 cluster is a connected component with at least two orders, labelled by its
 smallest order id. Only reviews on two or more orders can link orders, so
 the search runs on those edges alone; each round takes, for every review,
-the smallest label of its orders and hands it back to them, until no label
-changes. Grouping by review and by order merges labels map-side, so a review
+the smallest label of its orders and hands it back to them, and each order
+then jumps to its label's label, until no label changes. Grouping by review and by order merges labels map-side, so a review
 shared by a huge number of orders is still handled in parallel. Each round's
 labels are checkpointed to the shared folder to keep lineage short.
 """
@@ -18,16 +18,28 @@ from pyspark.sql import functions as F
 from marketlens.session import shared_dir
 
 
-def component_labels(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest order id reachable from each order over (review_id, order_id) links."""
+def component_labels(links: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Smallest order id reachable from each order over (review_id, order_id) links.
+
+    Each round hands every review the smallest label among its orders and
+    every order the smallest label among its reviews, then lets each order
+    jump to its label's own label. Labels are always order ids of the same
+    cluster and never grow, so the fixpoint gives every order the smallest
+    id of its cluster; the jump halves long chains, so rounds grow with the
+    logarithm of a chain's length rather than the length itself.
+    """
     shared_dir(links.sparkSession)
     labels = (links.select("order_id").distinct()
               .withColumn("label", F.col("order_id")).checkpoint(eager=True))
     for _ in range(max_rounds):
         per_review = (links.join(labels, "order_id").groupBy("review_id")
                       .agg(F.min("label").alias("label")))
-        updated = (links.join(per_review, "review_id").groupBy("order_id")
-                   .agg(F.min("label").alias("label"))).checkpoint(eager=True)
+        spread = (links.join(per_review, "review_id").groupBy("order_id")
+                  .agg(F.min("label").alias("label")))
+        parents = spread.select(F.col("order_id").alias("label"), F.col("label").alias("_jump"))
+        updated = (spread.join(parents, "label", "left")
+                   .select("order_id", F.least("label", F.coalesce("_jump", "label")).alias("label"))
+                   .checkpoint(eager=True))
         changed = (updated.join(labels.withColumnRenamed("label", "_old"), "order_id")
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = updated

@@ -21,7 +21,9 @@ from marketlens.operators.constraints import new_order_is_valid
 from marketlens.operators.quality import DATE_ANOMALY_NAMES, date_anomaly_flags
 from marketlens.operators.reports import negative_reason
 from marketlens.session import output_dir, path_exists
-from marketlens.sources.tables import Tables, read_tables
+from marketlens.functions.domain import is_commercial
+from marketlens.functions.exact import ratio
+from marketlens.sources.tables import read_table, read_tables
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_orders"].fields]
 
@@ -178,84 +180,109 @@ def stream_negative_review_alerts(spark: SparkSession, tables_dir: str,
 
 # Monthly sales ---------------------------------------------------------------------------
 
-ITEM_COLUMNS = [f.name for f in SCHEMAS["order_items"].fields]
+def monthly_delta_stream(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per-month additions implied by newly arrived orders and items.
 
-
-def _arrivals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders and items as one stream of arrivals, each tagged with its kind."""
-    o = orders.select(F.lit("order").alias("kind"), F.struct(*ORDER_COLUMNS).alias("order"),
-                      F.lit(None).cast(SCHEMAS["order_items"]).alias("item"))
-    i = items.select(F.lit("item").alias("kind"),
-                     F.lit(None).cast(SCHEMAS["shop_orders"]).alias("order"),
-                     F.struct(*ITEM_COLUMNS).alias("item"))
-    return o.unionByName(i)
-
-
-def landed_tables(spark: SparkSession, landing: str, static: Tables) -> Tables:
-    """The static tables with orders and items replaced by everything landed so far."""
-    landed = spark.read.parquet(landing)
-    orders = landed.filter(F.col("kind") == "order").select("order.*")
-    items = landed.filter(F.col("kind") == "item").select("item.*")
-    return static.with_tables(shop_orders=orders, order_items=items)
+    Every input row is de-duplicated in the state store, so each order, each
+    item and each (month, person) pair contributes exactly once, however late
+    or often it arrives. Items meet their orders in a stream-stream join that
+    keeps both sides (an item may arrive before its order), and only orders
+    of a known customer count, as in the batch view. The output is additive:
+    one row per (kind, month) contribution, ready to be summed.
+    """
+    people = views.unique_rows(customers, "customers", ["customer_id", "customer_unique_id"])
+    order_facts = (orders.dropDuplicates(["order_id"])
+                   .join(people, "customer_id")
+                   .select("order_id", "customer_unique_id",
+                           F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
+                           .alias("order_month"),
+                           is_commercial().alias("commercial")))
+    commercial = order_facts.filter("commercial")
+    order_rows = commercial.select(
+        F.lit("order").alias("kind"), "order_month", F.lit(1).cast("bigint").alias("n"),
+        F.lit(None).cast("decimal(12,2)").alias("amount"))
+    pairs = (commercial.filter(F.col("customer_unique_id").isNotNull())
+             .select("order_month", "customer_unique_id")
+             .dropDuplicates(["order_month", "customer_unique_id"])
+             .select(F.lit("person").alias("kind"), "order_month",
+                     F.lit(1).cast("bigint").alias("n"),
+                     F.lit(None).cast("decimal(12,2)").alias("amount")))
+    item_rows = (items.dropDuplicates(["order_id", "order_item_id"])
+                 .select("order_id", "price")
+                 .join(commercial.select("order_id", "order_month"), "order_id")
+                 .select(F.lit("item").alias("kind"), "order_month",
+                         F.lit(1).cast("bigint").alias("n"), F.col("price").alias("amount")))
+    return order_rows.unionByName(pairs).unionByName(item_rows)
+
+
+def add_month_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
+    """Add one batch of deltas to the running month counters."""
+    batch = deltas.groupBy("order_month").agg(
+        F.sum(F.when(F.col("kind") == "order", F.col("n")).otherwise(0)).alias("orders"),
+        F.sum(F.when(F.col("kind") == "person", F.col("n")).otherwise(0)).alias("customers"),
+        F.sum(F.when(F.col("kind") == "item", F.col("n")).otherwise(0)).alias("items"),
+        F.sum(F.when(F.col("kind") == "item", F.col("amount"))).alias("revenue"))
+    if previous is not None:
+        batch = previous.unionByName(batch)
+    return batch.groupBy("order_month").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("customers").cast("bigint").alias("customers"),
+        F.sum("items").cast("bigint").alias("items"),
+        F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+
+
+def month_counters_to_sales(counters: DataFrame) -> DataFrame:
+    """Monthly sales rows from the running counters."""
+    revenue = F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(22,2)"))
+    return counters.filter(F.col("orders") > 0).select(
+        "order_month", "orders", "customers", revenue.alias("revenue"),
+        ratio(revenue, F.col("orders"), 2, "decimal(12,2)").alias("average_order_value"),
+        ratio(F.col("items"), F.col("orders"), 2, "decimal(12,2)").alias("average_basket_size"))
 
 
 def stream_monthly_sales(spark: SparkSession, tables_dir: str, orders_source: str | None = None,
                          items_source: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Keep monthly commercial sales current while orders and items stream in.
 
-    Each micro-batch is landed under its batch id (a replay after a restart
-    replaces the same folder, so nothing is counted twice). The months the
-    batch touches, through its own orders or through the landed orders of
-    its items, are then recomputed from everything landed and merged into
-    the previous result; other months are carried over unchanged.
+    Each micro-batch costs work in proportion to the batch: keys are looked
+    up in the state store, and the month counters (one row per month) are
+    read, increased and written as a new version named after the batch id.
+    A replay after a restart rewrites the same version from the previous
+    one, so nothing is lost or counted twice.
     """
     out = out_dir or output_dir(spark, "stream-monthly", _tag(tables_dir))
-    static = read_tables(spark, tables_dir, with_geolocation=False)
-    arrivals = _arrivals(
+    customers = read_table(spark, tables_dir, "customers")
+    deltas = monthly_delta_stream(
         table_stream(spark, orders_source or _table_path(tables_dir, "shop_orders"), "shop_orders"),
-        table_stream(spark, items_source or _table_path(tables_dir, "order_items"), "order_items"))
-    landing = f"{out}/landing"
-    results = f"{out}/results"
+        table_stream(spark, items_source or _table_path(tables_dir, "order_items"), "order_items"),
+        customers)
+    counters = f"{out}/counters"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id:012d}")
-        t = landed_tables(spark, landing, static)
-        this = spark.read.parquet(f"{landing}/batch={batch_id:012d}")
-        touched_ids = (this.select(F.coalesce("order.order_id", "item.order_id").alias("order_id"))
-                       .distinct())
-        touched = (views.distinct_on(t.shop_orders, "order_id")
-                   .join(touched_ids, "order_id", "left_semi")
-                   .select(F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
-                           .alias("order_month")).distinct())
-        in_touched = views.distinct_on(t.shop_orders, "order_id").join(
-            touched, F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
-            .eqNullSafe(touched["order_month"]), "left_semi")
-        fresh = views.monthly_sales(t.with_tables(shop_orders=in_touched))
-        previous = _latest(spark, results, before=batch_id)
-        if previous is not None:
-            kept = previous.join(touched, previous["order_month"].eqNullSafe(touched["order_month"]),
-                                 "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(f"{results}/batch={batch_id:012d}")
-
-    query = (arrivals.writeStream.foreachBatch(process)
+        previous = _latest(spark, counters, before=batch_id)
+        add_month_deltas(previous, batch).write.mode("overwrite").parquet(
+            f"{counters}/batch={batch_id:012d}")
+
+    query = (deltas.writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
-    latest = _latest(spark, results)
+    latest = _latest(spark, counters)
     if latest is None:
-        return views.monthly_sales(static.with_tables(
-            shop_orders=static.shop_orders.limit(0), order_items=static.order_items.limit(0)))
-    return latest.orderBy(F.col("order_month").asc_nulls_last())
+        latest = spark.createDataFrame(
+            [], "order_month date, orders bigint, customers bigint, items bigint, "
+                "revenue decimal(22,2)")
+    return month_counters_to_sales(latest).orderBy(F.col("order_month").asc_nulls_last())
 
 
-def _latest(spark: SparkSession, results: str, before: int | None = None) -> DataFrame | None:
-    if not path_exists(spark, results):
+def _latest(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame | None:
+    """The newest version below ``folder``, optionally older than ``before``."""
+    if not path_exists(spark, folder):
         return None
-    written = spark.read.parquet(results)
+    written = spark.read.parquet(folder)
     if before is not None:
         written = written.filter(F.col("batch") < before)
     last = written.agg(F.max("batch")).collect()[0][0]
     if last is None:
         return None
-    return (spark.read.parquet(f"{results}/batch={last:012d}"))
+    return spark.read.parquet(f"{folder}/batch={last:012d}")

@@ -36,3 +36,14 @@ def test_clusters_match_union_find(spark):
     got = sorted(tuple(r) for r in review_link_clusters(df).collect())
     assert got == brute(EDGES)
     assert ("A", 3, 3) in got and ("H", 4, 3) in got
+
+
+def test_long_chain_settles(spark):
+    # Made-up chain of 40 orders, each review linking two neighbours.
+    orders = [f"o{i:03d}" for i in range(40)]
+    edges = [(f"r{i}", orders[i]) for i in range(39)] + [(f"r{i}", orders[i + 1]) for i in range(39)]
+    rows = [(r, o, 1, None, None, None, None) for r, o in edges]
+    df = spark.createDataFrame(rows, "review_id string, order_id string, review_score int, "
+                               "review_comment_title string, review_comment_message string, "
+                               "review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz")
+    assert [tuple(r) for r in review_link_clusters(df).collect()] == [("o000", 40, 39)]
