@@ -154,21 +154,32 @@ def latest_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 # Negative review alerts ------------------------------------------------------------------
 
-def review_alert_stream(reviews: DataFrame, summary: DataFrame) -> DataFrame:
+def order_reasons(summary: DataFrame) -> DataFrame:
+    """The likely cause each order would give a negative review."""
+    return summary.select("order_id", negative_reason().alias("possible_reason"))
+
+
+def review_alert_stream(reviews: DataFrame, reasons: DataFrame) -> DataFrame:
     """One alert per distinct negative review whose order has a summary row."""
     negative = reviews.dropDuplicates().filter(F.col("review_score") <= 2)
-    orders = summary.select("order_id", negative_reason().alias("possible_reason"))
-    return negative.join(orders, "order_id").select(
+    return negative.join(reasons, "order_id").select(
         "review_id", "order_id", "review_score", "possible_reason")
 
 
 def stream_negative_review_alerts(spark: SparkSession, tables_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
-    """Raise an alert for each arriving negative review, tagged with a likely cause."""
+    """Raise an alert for each arriving negative review, tagged with a likely cause.
+
+    The order side is summarised once per run and written as a two-column
+    table, so each micro-batch joins against that snapshot instead of
+    recomputing the order summary.
+    """
     out = out_dir or output_dir(spark, "stream-alerts", _tag(tables_dir))
     summary = views.order_summary(read_tables(spark, tables_dir, with_geolocation=False))
+    order_reasons(summary).write.mode("overwrite").parquet(f"{out}/order_reasons")
+    reasons = spark.read.parquet(f"{out}/order_reasons")
     alerts = review_alert_stream(
-        table_stream(spark, _table_path(tables_dir, "order_reviews"), "order_reviews"), summary)
+        table_stream(spark, _table_path(tables_dir, "order_reviews"), "order_reviews"), reasons)
     query = (alerts.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start(f"{out}/alerts"))
