@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.schemas import PRIMARY_KEYS
 
 
 def _null_part(key: tuple[str, ...]):
@@ -49,5 +48,3 @@ def dedup_stats(name: str, df: DataFrame, out: DataFrame, stats: DataFrame) -> D
                     F.coalesce("conflicting_keys", F.lit(0)).cast("bigint")
                     .alias("conflicting_keys")))
 
-
-KEYED_TABLES = tuple(PRIMARY_KEYS)

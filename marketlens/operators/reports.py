@@ -294,7 +294,7 @@ def review_by_category(tables: Tables, enriched: DataFrame | None = None) -> Dat
         .orderBy(F.col("average_review_score").asc_nulls_last(), F.col("category_name").asc_nulls_last()))
 
 
-def negative_reason(summary_cols: DataFrame | None = None) -> Column:
+def negative_reason() -> Column:
     """The likely cause of a negative review; the first matching rule wins."""
     return (F.when(F.col("is_delayed"), "delayed_delivery")
             .when(F.col("delivery_days") > 14, "long_delivery")
@@ -338,7 +338,3 @@ def installment_profile(tables: Tables) -> DataFrame:
         F.sum("payment_value").cast("decimal(22,2)").alias("payment_value"),
         mean(F.col("payment_value"), 2, "decimal(12,2)").alias("average_payment_value"))
         .orderBy(F.col("payment_installments").asc_nulls_last()))
-
-
-def delivery_bucket_of(col: str) -> Column:
-    return delivery_bucket(F.col(col))

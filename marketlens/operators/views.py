@@ -30,16 +30,6 @@ KEY_COPIES = {
 NO_REPEATS = ("order_payments", "sellers", "product_categories")
 
 
-def distinct_on(df: DataFrame, *key: str) -> DataFrame:
-    """Collapse exact repeated rows with a single shuffle on ``key``.
-
-    Hash partitioning on the key also satisfies the all-column de-duplication,
-    and later joins and aggregations on the same key reuse it instead of
-    shuffling again.
-    """
-    return df.repartition(*[F.col(k) for k in key]).distinct()
-
-
 def unique_rows(df: DataFrame, table: str, columns: list[str] | None = None,
                 partition_key: str | None = None) -> DataFrame:
     """Rows of ``table`` with exact repeats counted once, projected to ``columns``.

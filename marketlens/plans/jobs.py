@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.schemas import CURRENCY, SCHEMAS
+from marketlens.functions.schemas import CURRENCY, PRIMARY_KEYS, SCHEMAS
 from marketlens.operators import (approx, constraints, dedup, graph, mart as mart_ops, model,
                                   quality, reports, slices, views)
 from marketlens.operators.cleaning import (backfill_categories, clean_categories,
@@ -509,7 +509,7 @@ def dedup_by_primary_key(spark: SparkSession, tables_dir: str,
     out = out_dir or output_dir(spark, "dedup", dataset_tag(tables_dir))
     t = _tables(spark, tables_dir)
     frames = []
-    for name, key in dedup.PRIMARY_KEYS.items():
+    for name, key in PRIMARY_KEYS.items():
         raw = t.get(name)
         kept, stats = dedup.dedup_table(raw, key)
         kept.write.mode("overwrite").parquet(f"{out}/{name}")

@@ -12,14 +12,6 @@ def write_json(df: DataFrame, path: str) -> None:
      .option("encoding", "UTF-8").json(path))
 
 
-def meta_frame(spark: SparkSession, period_start, period_end, currency: str,
-               columns: dict[str, list[str]]) -> DataFrame:
-    """The one-record metadata dataset of the export."""
-    row = {"periodStart": period_start, "periodEnd": period_end, "currency": currency,
-           **{f"{name}Columns": cols for name, cols in columns.items()}}
-    return spark.createDataFrame([row])
-
-
 def export_datasets(datasets: dict[str, DataFrame], path: str) -> dict[str, str]:
     """Write every dataset below ``path``; return where each one went."""
     out = {}
