@@ -21,6 +21,7 @@ from marketlens.operators.cleaning import (backfill_categories, clean_categories
                                            ensure_unknown_category, fill_blank_categories)
 from marketlens.operators.ids import assign_geolocation_ids as number_geolocation
 from marketlens.sources import catalog, export
+from marketlens.sources.parallel import run_all, write_parquet_all
 from marketlens.sources.tables import Tables, read_table, read_tables
 from marketlens.session import output_dir, path_exists
 
@@ -254,11 +255,10 @@ def report_suite_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     enriched = spark.read.parquet(f"{base}/enriched")
     summary = spark.read.parquet(f"{base}/summary")
     frames = report_frames(tables, enriched, summary)
-    rows = []
-    for name, df in frames.items():
-        target = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        rows.append((name, _count(spark.read.parquet(target))))
+    written = write_parquet_all(frames, out)
+    counts = run_all({name: (lambda p=path: _count(spark.read.parquet(p)))
+                      for name, path in written.items()})
+    rows = [(name, counts[name]) for name in frames]
     return _counts_frame(spark, rows, "report_name", "row_count")
 
 
@@ -305,8 +305,7 @@ MART_PARTS = ("items", "orders", "payments", "calendar", "dictionaries", "seller
 
 
 def write_mart(m: mart_ops.Mart, path: str) -> None:
-    for part in MART_PARTS:
-        getattr(m, part).write.mode("overwrite").parquet(f"{path}/{part}")
+    write_parquet_all({part: getattr(m, part) for part in MART_PARTS}, path)
 
 
 def read_mart(spark: SparkSession, path: str) -> mart_ops.Mart:
@@ -339,7 +338,9 @@ def export_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         "sellers": m.sellers, "meta": meta,
     }
     written = export.export_datasets(datasets, out)
-    rows = [(name, export.count_json(spark, path)) for name, path in written.items()]
+    counts = run_all({name: (lambda p=path: export.count_json(spark, p))
+                      for name, path in written.items()})
+    rows = [(name, counts[name]) for name in datasets]
     return _counts_frame(spark, rows, "dataset", "row_count")
 
 
@@ -378,8 +379,7 @@ def dashboard_slice_refresh(spark: SparkSession, tables_dir: str, month_from: st
     tag = "-".join(str(v) for v in (s.bounds() + (state, category)))
     out = out_dir or output_dir(spark, "slices", dataset_tag(tables_dir),
                                 hashlib.sha1(tag.encode()).hexdigest()[:10])
-    for name, df in slices.slice_panels(m, s).items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    write_parquet_all(slices.slice_panels(m, s), out)
     return spark.read.parquet(f"{out}/slice_kpis")
 
 

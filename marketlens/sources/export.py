@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources.parallel import run_all
+
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write JSON Lines, UTF-8, with NULL fields written as null."""
@@ -13,13 +15,14 @@ def write_json(df: DataFrame, path: str) -> None:
 
 
 def export_datasets(datasets: dict[str, DataFrame], path: str) -> dict[str, str]:
-    """Write every dataset below ``path``; return where each one went."""
-    out = {}
-    for name, df in datasets.items():
-        target = f"{path.rstrip('/')}/{name}"
-        write_json(df, target)
-        out[name] = target
-    return out
+    """Write every dataset below ``path`` as concurrent jobs; return where each went."""
+    def writer(df: DataFrame, target: str):
+        def write() -> str:
+            write_json(df, target)
+            return target
+        return write
+    return run_all({name: writer(df, f"{path.rstrip('/')}/{name}")
+                    for name, df in datasets.items()})
 
 
 def count_json(spark: SparkSession, path: str) -> int:
