@@ -18,14 +18,13 @@ def dedup_table(df: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, DataFra
     """Return (one row per key, stats) for one table.
 
     Rows with a NULL key part are kept as they are. A key whose rows are not
-    all identical is a conflict; any one of its rows is kept. The data is
-    shuffled once on the key: hash partitioning on the key satisfies both
-    the exact-row de-duplication and the per-key grouping.
+    all identical is a conflict; one of its rows is kept. Exact copies merge
+    map-side first, so a heavily copied row does not pile up in one task;
+    the per-key grouping then sees only the distinct versions of each key.
     """
     keyed = df.filter(~_null_part(key))
     unkeyed = df.filter(_null_part(key))
-    by_key = keyed.repartition(*[F.col(k) for k in key])
-    distinct_rows = by_key.distinct()
+    distinct_rows = keyed.distinct()
     per_key = distinct_rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants"))
     # Of differing rows under one key, keep the smallest, so a recomputed
     # stage always keeps the same row.

@@ -90,8 +90,8 @@ def mart_orders(tables: Tables, items: DataFrame | None = None) -> DataFrame:
     the mean of the order's scores, both rounded half-up to 4 places.
     """
     items = items if items is not None else mart_items(tables)
-    reviews = unique_rows(tables.order_reviews, "order_reviews", ["order_id", "review_score"],
-                          "order_id").groupBy("order_id").agg(
+    reviews = unique_rows(tables.order_reviews, "order_reviews",
+                          ["order_id", "review_score"]).groupBy("order_id").agg(
         mean(F.col("review_score"), 4, "decimal(12,4)").alias("review_score"))
     orders = (_mart_order_candidates(tables, items)
               .filter(F.col("order_purchase_timestamp").isNotNull())

@@ -276,7 +276,7 @@ def review_by_category(tables: Tables, enriched: DataFrame | None = None) -> Dat
     """
     e = _commercial(_enriched(tables, enriched))
     reviews = views.unique_rows(tables.order_reviews, "order_reviews",
-                                ["order_id", "review_score"], "order_id")
+                                ["order_id", "review_score"])
     per_order = reviews.groupBy("order_id").agg(
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("score_n"),

@@ -30,15 +30,16 @@ KEY_COPIES = {
 NO_REPEATS = ("order_payments", "sellers", "product_categories")
 
 
-def unique_rows(df: DataFrame, table: str, columns: list[str] | None = None,
-                partition_key: str | None = None) -> DataFrame:
+def unique_rows(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     """Rows of ``table`` with exact repeats counted once, projected to ``columns``.
 
     Tables whose repeated keys are copies collapse on the key, shuffling
     only the projected columns; tables without repeats are only projected.
     Other tables collapse on the projected columns plus a 96-bit fingerprint
     of the whole row, so wide text columns are hashed where they are read
-    and never shuffled.
+    and never shuffled. Copies are merged map-side before the shuffle, so
+    even a row repeated across a large share of the table reaches the
+    shuffle only once per task.
     """
     cols = list(columns or df.columns)
     if table in NO_REPEATS:
@@ -46,17 +47,11 @@ def unique_rows(df: DataFrame, table: str, columns: list[str] | None = None,
     if table in KEY_COPIES:
         key = KEY_COPIES[table]
         keep = cols + [k for k in key if k not in cols]
-        part = [partition_key] if partition_key else list(key)
-        out = df.select(*keep).repartition(*[F.col(k) for k in part]).dropDuplicates(list(key))
-        return out.select(*cols)
+        return df.select(*keep).dropDuplicates(list(key)).select(*cols)
     if set(cols) == set(df.columns):
-        out = df.select(*cols)
-        return out.repartition(F.col(partition_key)).distinct() if partition_key else out.distinct()
+        return df.select(*cols).distinct()
     fingerprint = [F.xxhash64(*df.columns).alias("_fp64"), F.hash(*df.columns).alias("_fp32")]
-    out = df.select(*cols, *fingerprint)
-    if partition_key:
-        out = out.repartition(F.col(partition_key))
-    return out.distinct().drop("_fp64", "_fp32")
+    return df.select(*cols, *fingerprint).distinct().drop("_fp64", "_fp32")
 
 
 def prepared(tables: Tables) -> Tables:
@@ -112,7 +107,7 @@ def order_summary(tables: Tables, cleaned: bool = False) -> DataFrame:
     """
     t = tables if cleaned else prepared(tables)
     items = (unique_rows(t.order_items, "order_items",
-                         ["order_id", "product_id", "price", "freight_value"], "order_id")
+                         ["order_id", "product_id", "price", "freight_value"])
              .groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items_count"),
         F.countDistinct("product_id").alias("distinct_products"),
@@ -123,8 +118,8 @@ def order_summary(tables: Tables, cleaned: bool = False) -> DataFrame:
                 .groupBy("order_id").agg(
         F.sum("payment_value").alias("payment_value"),
         F.max("payment_installments").alias("max_installments")))
-    reviews = (unique_rows(t.order_reviews, "order_reviews", ["order_id", "review_score"],
-                           "order_id").groupBy("order_id").agg(
+    reviews = (unique_rows(t.order_reviews, "order_reviews", ["order_id", "review_score"])
+               .groupBy("order_id").agg(
         mean(F.col("review_score"), 2, "decimal(4,2)").alias("avg_review_score"),
         F.min("review_score").alias("min_review_score")))
     customers = unique_rows(t.customers, "customers",
