@@ -191,6 +191,11 @@ def stream_negative_review_alerts(spark: SparkSession, tables_dir: str,
 
 # Monthly sales ---------------------------------------------------------------------------
 
+# A checkpoint only fits the query shape that wrote it; the default output
+# folder carries this version so a changed query starts a fresh checkpoint.
+MONTHLY_QUERY_VERSION = "v2"
+
+
 def monthly_delta_stream(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per-month additions implied by newly arrived orders and items.
 
@@ -261,7 +266,7 @@ def stream_monthly_sales(spark: SparkSession, tables_dir: str, orders_source: st
     A replay after a restart rewrites the same version from the previous
     one, so nothing is lost or counted twice.
     """
-    out = out_dir or output_dir(spark, "stream-monthly", _tag(tables_dir))
+    out = out_dir or output_dir(spark, f"stream-monthly-{MONTHLY_QUERY_VERSION}", _tag(tables_dir))
     customers = read_table(spark, tables_dir, "customers")
     deltas = monthly_delta_stream(
         table_stream(spark, orders_source or _table_path(tables_dir, "shop_orders"), "shop_orders"),
