@@ -483,7 +483,8 @@ def publish_tables(spark: SparkSession, tables_dir: str, database: str = "market
     t = _tables(spark, tables_dir)
     frames = {name: t.get(name) for name in SCHEMAS}
     published = catalog.publish_tables(spark, frames, database, VIEW_BUILDERS)
-    rows = [(name, _count(df)) for name, df in published.items()]
+    counts = run_all({name: (lambda d=df: _count(d)) for name, df in published.items()})
+    rows = [(name, counts[name]) for name in published]
     return _counts_frame(spark, rows, "name", "row_count")
 
 
@@ -499,7 +500,8 @@ def warehouse_full_load(spark: SparkSession, tables_dir: str,
     constraints.require_valid(t)
     frames = {name: t.get(name) for name in SCHEMAS}
     published = catalog.publish_tables(spark, frames, database, VIEW_BUILDERS)
-    rows = [(name, _count(df)) for name, df in published.items()]
+    counts = run_all({name: (lambda d=df: _count(d)) for name, df in published.items()})
+    rows = [(name, counts[name]) for name in published]
     return _counts_frame(spark, rows, "name", "row_count")
 
 
@@ -508,13 +510,10 @@ def dedup_by_primary_key(spark: SparkSession, tables_dir: str,
     """Write one de-duplicated table per keyed table; report rows and conflicts."""
     out = out_dir or output_dir(spark, "dedup", dataset_tag(tables_dir))
     t = _tables(spark, tables_dir)
-    frames = []
-    for name, key in PRIMARY_KEYS.items():
-        raw = t.get(name)
-        kept, stats = dedup.dedup_table(raw, key)
-        kept.write.mode("overwrite").parquet(f"{out}/{name}")
-        written = spark.read.parquet(f"{out}/{name}")
-        frames.append(dedup.dedup_stats(name, raw, written, stats))
+    results = {name: dedup.dedup_table(t.get(name), key) for name, key in PRIMARY_KEYS.items()}
+    write_parquet_all({name: kept for name, (kept, _) in results.items()}, out)
+    frames = [dedup.dedup_stats(name, t.get(name), spark.read.parquet(f"{out}/{name}"), stats)
+              for name, (_, stats) in results.items()]
     return reduce(DataFrame.unionByName, frames)
 
 
