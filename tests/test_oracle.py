@@ -8,7 +8,8 @@ import pytest
 
 from marketlens.functions.schemas import SCHEMAS
 from marketlens.operators.sql import oracle_queries
-from marketlens.plans import jobs
+from marketlens.plans import intake, jobs
+from marketlens.streaming import jobs as streams
 
 QUERIES = oracle_queries()
 
@@ -30,10 +31,19 @@ def _duckdb_rows(folder, sql):
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
+def _job(name):
+    if hasattr(jobs, f"{name}_job"):
+        return getattr(jobs, f"{name}_job")
+    for module in (jobs, intake, streams):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_reference_sql(spark, data_dir, name):
     for folder in _folders(data_dir):
-        df = getattr(jobs, name)(spark, folder)
+        df = _job(name)(spark, folder)
         got = Counter(tuple(r) for r in df.collect())
         want = Counter(_duckdb_rows(folder, QUERIES[name]))
         assert got == want, (folder, name, list((got - want).items())[:3], list((want - got).items())[:3])
