@@ -1,8 +1,10 @@
 """DuckDB reference SQL for reports, used by the tests to check the Spark results.
 
 Each ``<query>.sql`` file states what one report computes over the raw
-tables (registered as views under their own names). ``PRELUDE`` holds the
-shared steps: exact repeated rows counted once and category cleaning.
+tables (registered as views under their own names). ``_prelude.sql`` holds
+the shared steps (exact repeated rows counted once, category cleaning, the
+views and the mart facts) and is put in front of every file that does not
+start with ``-- standalone``.
 """
 
 from __future__ import annotations
@@ -18,5 +20,6 @@ def oracle_queries() -> dict[str, str]:
     for path in sorted(_HERE.glob("*.sql")):
         if path.name.startswith("_"):
             continue
-        out[path.stem] = prelude + path.read_text()
+        text = path.read_text()
+        out[path.stem] = text if text.startswith("-- standalone") else prelude + text
     return out
