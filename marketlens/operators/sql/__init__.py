@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for reports, used by the tests to check the Spark results.
+"""Expected results stated as DuckDB SQL, used by the tests to check the Spark jobs.
 
 Each ``<query>.sql`` file states what one report computes over the raw
 tables (registered as views under their own names). ``_prelude.sql`` holds

@@ -434,9 +434,9 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
               slices.slice_kpis(mart_ops.build_mart(t), slices.Slice())
               .select(F.lit("slice_kpis").alias("source"), "revenue")]
     stacked = reduce(DataFrame.unionByName, frames)
-    reference = F.max(F.when(F.col("source") == "kpi_summary", F.col("revenue"))).over(
+    kpi_revenue = F.max(F.when(F.col("source") == "kpi_summary", F.col("revenue"))).over(
         Window.partitionBy())
-    return stacked.select("source", "revenue", (F.col("revenue") == reference).alias("agrees"))
+    return stacked.select("source", "revenue", (F.col("revenue") == kpi_revenue).alias("agrees"))
 
 
 KPI_PAIRS = (("revenue", "revenue", "revenue"), ("orders", "orders", "orders"),

@@ -10,7 +10,7 @@ from marketlens.functions.exact import floored_ratio, ratio
 
 
 def _round(num, den, places):
-    # Integer arithmetic so the reference itself is exact.
+    # Integer arithmetic so the expected value itself is exact.
     scale = 10 ** places
     sn = num.as_tuple().exponent
     a = int(num.scaleb(4)) if sn < 0 else int(num) * 10 ** 4

@@ -1,4 +1,4 @@
-"""Spark results against the DuckDB reference SQL, on generated and odd tables."""
+"""Spark results against the expected-result SQL run in DuckDB, on generated and odd tables."""
 
 import os
 from collections import Counter
@@ -41,7 +41,7 @@ def _job(name):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_dir, name):
+def test_query_matches_expected_sql(spark, data_dir, name):
     for folder in _folders(data_dir):
         df = _job(name)(spark, folder)
         got = Counter(tuple(r) for r in df.collect())
