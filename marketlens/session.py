@@ -25,6 +25,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, total_cores: int,
+                target_partition_bytes: int = 200 * 1024 ** 2) -> dict[str, str]:
+    """Partition settings for a cluster reading ``input_bytes`` with ``total_cores``.
+
+    The initial shuffle partition count keeps partitions near
+    ``target_partition_bytes`` (so a partition and its sort buffers fit in an
+    executor's memory share) and gives every core at least three tasks;
+    adaptive execution then merges small partitions toward the advisory size.
+    """
+    by_size = -(-input_bytes // target_partition_bytes)
+    partitions = max(3 * total_cores, by_size)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 ** 2),
+    }
+
+
 def build_session(app_name: str = "marketlens", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

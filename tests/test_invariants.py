@@ -78,3 +78,11 @@ def test_early_delivery_truncates_in_views_and_is_fractional_in_mart(spark):
     m = mart.mart_orders(t).filter(F.col("order_id") == "o9").collect()[0]
     assert v.delivery_days == -1
     assert m.delivery_days == D("-1.5000")
+
+
+def test_sizing_keeps_partitions_near_target():
+    from marketlens.session import sizing_conf
+    conf = sizing_conf(input_bytes=100 * 1024 ** 4, total_cores=8000)
+    parts = int(conf["spark.sql.shuffle.partitions"])
+    assert 100 * 1024 ** 4 / parts <= 200 * 1024 ** 2
+    assert int(sizing_conf(1024, 16)["spark.sql.shuffle.partitions"]) == 48
