@@ -203,12 +203,12 @@ def monthly_delta_stream(orders: DataFrame, items: DataFrame, customers: DataFra
     item and each (month, person) pair contributes exactly once, however late
     or often it arrives. Items meet their orders in a stream-stream join that
     keeps both sides (an item may arrive before its order), and only orders
-    of a known customer count, as in the batch view. The output is additive:
-    one row per (kind, month) contribution, ready to be summed.
+    of a known customer count, as in the batch view; ``customers`` must hold
+    one row per customer id. The output is additive: one row per (kind,
+    month) contribution, ready to be summed.
     """
-    people = views.unique_rows(customers, "customers", ["customer_id", "customer_unique_id"])
     order_facts = (orders.dropDuplicates(["order_id"])
-                   .join(people, "customer_id")
+                   .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
                    .select("order_id", "customer_unique_id",
                            F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
                            .alias("order_month"),
@@ -261,13 +261,19 @@ def stream_monthly_sales(spark: SparkSession, tables_dir: str, orders_source: st
     """Keep monthly commercial sales current while orders and items stream in.
 
     Each micro-batch costs work in proportion to the batch: keys are looked
-    up in the state store, and the month counters (one row per month) are
-    read, increased and written as a new version named after the batch id.
+    up in the state store, customers in a two-column snapshot, and the month
+    counters (one row per month) are read, increased and written as a new
+    version named after the batch id.
     A replay after a restart rewrites the same version from the previous
     one, so nothing is lost or counted twice.
     """
     out = out_dir or output_dir(spark, f"stream-monthly-{MONTHLY_QUERY_VERSION}", _tag(tables_dir))
-    customers = read_table(spark, tables_dir, "customers")
+    # The customer lookup is de-duplicated once per run and kept as a
+    # two-column table, so micro-batches only scan it.
+    people = views.unique_rows(read_table(spark, tables_dir, "customers"), "customers",
+                               ["customer_id", "customer_unique_id"])
+    people.write.mode("overwrite").parquet(f"{out}/customers")
+    customers = spark.read.parquet(f"{out}/customers")
     deltas = monthly_delta_stream(
         table_stream(spark, orders_source or _table_path(tables_dir, "shop_orders"), "shop_orders"),
         table_stream(spark, items_source or _table_path(tables_dir, "order_items"), "order_items"),
