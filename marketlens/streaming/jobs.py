@@ -120,13 +120,21 @@ def quality_counter_stream(items: DataFrame, payments: DataFrame, orders: DataFr
 
 
 def stream_quality_counters(spark: SparkSession, tables_dir: str,
-                            out_dir: str | None = None) -> DataFrame:
-    """Keep invalid-amount and date-anomaly counters current over streams."""
+                            out_dir: str | None = None,
+                            sources: dict[str, str] | None = None) -> DataFrame:
+    """Keep invalid-amount and date-anomaly counters current over streams.
+
+    ``sources`` may name the folders that files of order_items,
+    order_payments and shop_orders land in; by default the tables themselves
+    are streamed.
+    """
     out = out_dir or output_dir(spark, "stream-counters", _tag(tables_dir))
+    where = {name: (sources or {}).get(name, _table_path(tables_dir, name))
+             for name in ("order_items", "order_payments", "shop_orders")}
     counters = quality_counter_stream(
-        table_stream(spark, _table_path(tables_dir, "order_items"), "order_items"),
-        table_stream(spark, _table_path(tables_dir, "order_payments"), "order_payments"),
-        table_stream(spark, _table_path(tables_dir, "shop_orders"), "shop_orders"))
+        table_stream(spark, where["order_items"], "order_items"),
+        table_stream(spark, where["order_payments"], "order_payments"),
+        table_stream(spark, where["shop_orders"], "shop_orders"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/counters/batch={batch_id:012d}")
@@ -167,7 +175,8 @@ def review_alert_stream(reviews: DataFrame, reasons: DataFrame) -> DataFrame:
 
 
 def stream_negative_review_alerts(spark: SparkSession, tables_dir: str,
-                                  out_dir: str | None = None) -> DataFrame:
+                                  out_dir: str | None = None,
+                                  reviews_source: str | None = None) -> DataFrame:
     """Raise an alert for each arriving negative review, tagged with a likely cause.
 
     The order side is summarised once per run and written as a two-column
@@ -179,7 +188,8 @@ def stream_negative_review_alerts(spark: SparkSession, tables_dir: str,
     order_reasons(summary).write.mode("overwrite").parquet(f"{out}/order_reasons")
     reasons = spark.read.parquet(f"{out}/order_reasons")
     alerts = review_alert_stream(
-        table_stream(spark, _table_path(tables_dir, "order_reviews"), "order_reviews"), reasons)
+        table_stream(spark, reviews_source or _table_path(tables_dir, "order_reviews"),
+                     "order_reviews"), reasons)
     query = (alerts.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start(f"{out}/alerts"))

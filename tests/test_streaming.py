@@ -94,3 +94,36 @@ def test_negative_review_alerts_once_each(spark, small, tmp_path):
     summary = views.order_summary(t).select("order_id")
     reviews = t.order_reviews.dropDuplicates().filter(F.col("review_score") <= 2)
     assert first.count() == reviews.join(summary, "order_id").count()
+
+
+def test_quality_counters_restart_counts_every_row_once(spark, small, tmp_path):
+    folders = {}
+    files = {}
+    for table in ("order_items", "order_payments", "shop_orders"):
+        files[table] = _split(spark, small, table, str(tmp_path))
+        folders[table] = str(tmp_path / f"in_{table}")
+        _deliver(files[table], folders[table], 2)
+    out = str(tmp_path / "counters")
+    streams.stream_quality_counters(spark, small, out_dir=out, sources=folders)
+    for table in folders:
+        _deliver(files[table], folders[table], len(files[table]))
+    got = {r.check_name: r.violations for r in
+           streams.stream_quality_counters(spark, small, out_dir=out, sources=folders).collect()}
+    t = read_tables(spark, small)
+    want = {r.check_name: r.invalid_rows for r in quality.dq_invalid_amounts(t).collect()}
+    want.update(quality.dq_date_anomalies(t).collect()[0].asDict())
+    assert got == want
+
+
+def test_review_alerts_restart_without_loss_or_repeats(spark, small, tmp_path):
+    files = _split(spark, small, "order_reviews", str(tmp_path))
+    landing, out = str(tmp_path / "reviews"), str(tmp_path / "alerts")
+    _deliver(files, landing, 1)
+    streams.stream_negative_review_alerts(spark, small, out_dir=out, reviews_source=landing)
+    _deliver(files, landing, len(files))
+    got = streams.stream_negative_review_alerts(spark, small, out_dir=out, reviews_source=landing)
+    t = read_tables(spark, small)
+    summary = views.order_summary(t).select("order_id")
+    reviews = t.order_reviews.dropDuplicates().filter(F.col("review_score") <= 2)
+    want = reviews.join(summary, "order_id").select("review_id", "order_id", "review_score")
+    assert _rows(got.drop("possible_reason")) == _rows(want)
