@@ -7,7 +7,7 @@ filter and join them directly; ``mart_encode`` replaces the keys with dense
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +20,28 @@ from marketlens.operators.views import unique_rows
 from marketlens.sources.tables import Tables
 
 
-@dataclass(frozen=True)
 class Mart:
-    """Facts and dimensions of the dashboard mart."""
+    """Facts and dimensions of the dashboard mart.
 
-    items: DataFrame
-    orders: DataFrame
-    payments: DataFrame
-    calendar: DataFrame
-    dictionaries: DataFrame
-    sellers: DataFrame
+    The seller dimension is numbered with a checkpointed job, so it may be
+    given as a function and is then built only when first used.
+    """
+
+    def __init__(self, items: DataFrame, orders: DataFrame, payments: DataFrame,
+                 calendar: DataFrame, dictionaries: DataFrame,
+                 sellers: DataFrame | Callable[[], DataFrame]):
+        self.items = items
+        self.orders = orders
+        self.payments = payments
+        self.calendar = calendar
+        self.dictionaries = dictionaries
+        self._sellers = sellers
+
+    @property
+    def sellers(self) -> DataFrame:
+        if callable(self._sellers):
+            self._sellers = self._sellers()
+        return self._sellers
 
     def persist(self) -> "Mart":
         return Mart(*(df.persist() for df in (self.items, self.orders, self.payments,
@@ -174,14 +186,25 @@ def build_mart(tables: Tables) -> Mart:
     orders = mart_orders(tables, items)
     return Mart(items=items, orders=orders, payments=mart_payments(tables, orders),
                 calendar=mart_calendar(tables), dictionaries=mart_dictionaries(tables, items),
-                sellers=mart_sellers(tables, items))
+                sellers=lambda: mart_sellers(tables, items))
 
 
-@dataclass(frozen=True)
 class EncodedMart:
-    orders: DataFrame
-    items: DataFrame
-    payments: DataFrame
+    """Encoded facts; items and payments are built when first used."""
+
+    def __init__(self, orders: DataFrame, items: Callable[[], DataFrame],
+                 payments: Callable[[], DataFrame]):
+        self.orders = orders
+        self._items = items
+        self._payments = payments
+
+    @property
+    def items(self) -> DataFrame:
+        return self._items()
+
+    @property
+    def payments(self) -> DataFrame:
+        return self._payments()
 
 
 ORDER_COLUMNS = ["order_idx", "month_idx", "state_idx", "customer_idx", "revenue", "freight",
@@ -215,12 +238,17 @@ def mart_encode(mart: Mart) -> EncodedMart:
                           people["customer_unique_id"]), "left")
                       .select(*ORDER_COLUMNS))
     order_keys = orders.select("order_id", "order_idx")
-    categories = _dimension(mart, "category", "category_idx", "category")
-    sellers = mart.sellers.select(F.col("id").alias("seller_id"), "seller_idx")
-    items = (mart.items.join(order_keys, "order_id")
-             .join(categories, mart.items["category"].eqNullSafe(categories["category"]), "left")
-             .join(sellers, mart.items["seller_id"].eqNullSafe(sellers["seller_id"]), "left")
-             .select(*ITEM_COLUMNS))
-    payments = (mart.payments.join(order_keys, "order_id").join(months, "month", "left")
+
+    def items() -> DataFrame:
+        categories = _dimension(mart, "category", "category_idx", "category")
+        sellers = mart.sellers.select(F.col("id").alias("seller_id"), "seller_idx")
+        return (mart.items.join(order_keys, "order_id")
+                .join(categories, mart.items["category"].eqNullSafe(categories["category"]), "left")
+                .join(sellers, mart.items["seller_id"].eqNullSafe(sellers["seller_id"]), "left")
+                .select(*ITEM_COLUMNS))
+
+    def payments() -> DataFrame:
+        return (mart.payments.join(order_keys, "order_id").join(months, "month", "left")
                 .select(*PAYMENT_COLUMNS))
+
     return EncodedMart(orders=encoded_orders, items=items, payments=payments)
