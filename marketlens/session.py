@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpoints cut lineage of iterative and numbering jobs; remove their
+    # files once nothing refers to them, so the shared folder does not grow.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming de-duplication keeps one key per order; RocksDB holds that
     # state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
