@@ -40,12 +40,9 @@ def risk_features(summary: DataFrame) -> DataFrame:
         (F.col("avg_review_score") <= 2).cast("double").alias("label"))
 
 
-def held_out(df: DataFrame, fraction_pct: int = 20) -> DataFrame:
-    return df.filter(F.pmod(F.xxhash64("order_id"), F.lit(100)) < fraction_pct)
-
-
 def training(df: DataFrame, fraction_pct: int = 20) -> DataFrame:
-    return df.filter(F.pmod(F.xxhash64("order_id"), F.lit(100)) >= fraction_pct)
+    """Orders the model learns from: all but the held-out share, chosen by id hash."""
+    return df.filter(~is_held_out(fraction_pct))
 
 
 def fit_risk_model(features: DataFrame) -> PipelineModel:
@@ -60,13 +57,22 @@ def fit_risk_model(features: DataFrame) -> PipelineModel:
     return pipeline.fit(features)
 
 
+def is_held_out(fraction_pct: int = 20):
+    return F.pmod(F.xxhash64("order_id"), F.lit(100)) < fraction_pct
+
+
 def negative_review_risk(tables: Tables, summary: DataFrame | None = None) -> DataFrame:
-    """Held-out orders with their actual label and predicted negative-review risk."""
+    """Every reviewed order with its label, predicted risk and whether it was held out.
+
+    The model learns from the training share only; accuracy is judged on the
+    held-out orders, which it never saw.
+    """
     s = summary if summary is not None else views.order_summary(tables)
     features = risk_features(s)
     fitted = fit_risk_model(training(features))
-    scored = fitted.transform(held_out(features))
+    scored = fitted.transform(features)
     return scored.select(
         "order_id", (F.col("label") == 1).alias("is_negative"),
         vector_to_array("probability")[1].alias("negative_risk"),
-        (F.col("prediction") == 1).alias("predicted_negative"))
+        (F.col("prediction") == 1).alias("predicted_negative"),
+        is_held_out().alias("held_out"))

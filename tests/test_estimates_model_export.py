@@ -31,7 +31,8 @@ def test_approximate_counts_within_five_percent(t):
 
 def test_risk_model_beats_chance_on_held_out_orders(t):
     scored = model.negative_review_risk(t)
-    rows = scored.select("is_negative", "negative_risk").collect()
+    assert scored.count() == views.order_summary(t).filter(F.col("avg_review_score").isNotNull()).count()
+    rows = scored.filter("held_out").select("is_negative", "negative_risk").collect()
     positives = [r.negative_risk for r in rows if r.is_negative]
     negatives = [r.negative_risk for r in rows if not r.is_negative]
     assert positives and negatives
@@ -39,7 +40,7 @@ def test_risk_model_beats_chance_on_held_out_orders(t):
     wins = sum((p > n) + 0.5 * (p == n) for p in positives for n in negatives)
     assert wins / (len(positives) * len(negatives)) > 0.55
     training_ids = model.training(model.risk_features(views.order_summary(t))).select("order_id")
-    assert scored.join(training_ids, "order_id").count() == 0
+    assert scored.filter("held_out").join(training_ids, "order_id").count() == 0
 
 
 def test_encoding_is_dense_and_ordered(t):
