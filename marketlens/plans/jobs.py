@@ -304,12 +304,34 @@ def customer_first_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 MART_PARTS = ("items", "orders", "payments", "calendar", "dictionaries", "sellers")
 
 
+# Mart parts stored in month partitions, so month-range slices read only the
+# months they ask for.
+MONTH_PARTITIONED = ("orders", "payments")
+
+
 def write_mart(m: mart_ops.Mart, path: str) -> None:
-    write_parquet_all({part: getattr(m, part) for part in MART_PARTS}, path)
+    def writer(part: str):
+        def write() -> None:
+            out = getattr(m, part).write.mode("overwrite")
+            if part in MONTH_PARTITIONED:
+                out = out.partitionBy("month")
+            out.parquet(f"{path}/{part}")
+        return write
+    run_all({part: writer(part) for part in MART_PARTS})
 
 
 def read_mart(spark: SparkSession, path: str) -> mart_ops.Mart:
-    return mart_ops.Mart(**{part: spark.read.parquet(f"{path}/{part}") for part in MART_PARTS})
+    """Read a kept mart; columns come back in their usual order."""
+    def read(part: str) -> DataFrame:
+        df = spark.read.parquet(f"{path}/{part}")
+        if part in MONTH_PARTITIONED:
+            order = (["order_id", "purchased_at", "month", "state", "customer_unique_id", "revenue",
+                      "freight", "item_count", "delivery_days", "delayed", "review_score"]
+                     if part == "orders" else
+                     ["order_id", "month", "payment_type", "installments", "payment_value"])
+            df = df.withColumn("month", F.col("month").cast("string")).select(*order)
+        return df
+    return mart_ops.Mart(**{part: read(part) for part in MART_PARTS})
 
 
 def mart_location(spark: SparkSession, tables_dir: str) -> str:
