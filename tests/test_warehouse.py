@@ -31,3 +31,21 @@ def test_dirty_tables_fail_with_every_rule_count(spark, data_dir):
     assert len(err.value.counts) == 23
     assert err.value.counts["pk_orders"] > 0
     assert "dirty_db" not in [d.name for d in spark.catalog.listDatabases()]
+
+
+def test_published_tables_join_per_order_without_shuffles(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+    _write(fixture_tables(spark), folder)
+    jobs.publish_tables(spark, folder, "bucketed_db").collect()
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.enabled")}
+    try:
+        # Large-table behaviour: no broadcast joins, static plan.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = spark.table("order_summary")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "customer_id" in exchanges[0], plan
