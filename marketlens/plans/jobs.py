@@ -312,10 +312,14 @@ MONTH_PARTITIONED = ("orders", "payments")
 def write_mart(m: mart_ops.Mart, path: str) -> None:
     def writer(part: str):
         def write() -> None:
-            out = getattr(m, part).write.mode("overwrite")
+            df = getattr(m, part)
             if part in MONTH_PARTITIONED:
-                out = out.partitionBy("month")
-            out.parquet(f"{path}/{part}")
+                # Contiguous (month, order) ranges per task: about one file per
+                # task, and a very large month still spreads over many tasks.
+                df = df.repartitionByRange("month", "order_id")
+                df.write.mode("overwrite").partitionBy("month").parquet(f"{path}/{part}")
+            else:
+                df.write.mode("overwrite").parquet(f"{path}/{part}")
         return write
     run_all({part: writer(part) for part in MART_PARTS})
 
