@@ -55,7 +55,7 @@ def unique_rows(df: DataFrame, table: str, columns: list[str] | None = None) ->
 
 
 def prepared(tables: Tables) -> Tables:
-    """Cleaned categories, exact repeated rows counted once."""
+    """The tables with categories cleaned; repeats are collapsed per view by ``unique_rows``."""
     return clean_categories(tables)
 
 
