@@ -317,24 +317,36 @@ def write_mart(m: mart_ops.Mart, path: str) -> None:
                 # Contiguous (month, order) ranges per task: about one file per
                 # task, and a very large month still spreads over many tasks.
                 df = df.repartitionByRange("month", "order_id")
-                df.write.mode("overwrite").partitionBy("month").parquet(f"{path}/{part}")
+                # Replace the whole dataset: months absent from a rebuild must go.
+                (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                 .partitionBy("month").parquet(f"{path}/{part}"))
             else:
                 df.write.mode("overwrite").parquet(f"{path}/{part}")
         return write
     run_all({part: writer(part) for part in MART_PARTS})
 
 
+# Schemas of the kept mart parts, so empty parts read back too.
+MART_SCHEMAS = {
+    "items": "order_id string, category string, seller_id string, price decimal(12,2), "
+             "freight decimal(12,2)",
+    "orders": "order_id string, purchased_at timestamp_ntz, month string, state string, "
+              "customer_unique_id string, revenue decimal(22,2), freight decimal(22,2), "
+              "item_count bigint, delivery_days decimal(12,4), delayed int, review_score decimal(12,4)",
+    "payments": "order_id string, month string, payment_type string, installments int, "
+                "payment_value decimal(12,2)",
+    "calendar": "month_idx int, month string, period_start date, period_end date",
+    "dictionaries": "dimension string, idx int, value string",
+    "sellers": "seller_idx int, id string, state string, city string",
+}
+
+
 def read_mart(spark: SparkSession, path: str) -> mart_ops.Mart:
     """Read a kept mart; columns come back in their usual order."""
     def read(part: str) -> DataFrame:
-        df = spark.read.parquet(f"{path}/{part}")
-        if part in MONTH_PARTITIONED:
-            order = (["order_id", "purchased_at", "month", "state", "customer_unique_id", "revenue",
-                      "freight", "item_count", "delivery_days", "delayed", "review_score"]
-                     if part == "orders" else
-                     ["order_id", "month", "payment_type", "installments", "payment_value"])
-            df = df.withColumn("month", F.col("month").cast("string")).select(*order)
-        return df
+        schema = MART_SCHEMAS[part]
+        names = [column.strip().split(" ")[0] for column in schema.split(", ")]
+        return spark.read.schema(schema).parquet(f"{path}/{part}").select(*names)
     return mart_ops.Mart(**{part: read(part) for part in MART_PARTS})
 
 

@@ -74,3 +74,22 @@ def test_export_keeps_nulls_and_counts_match(spark, data_dir, tmp_path):
                 lines += [json.loads(x) for x in fh if x.strip()]
     assert all(set(x) == set(mart.ORDER_COLUMNS) for x in lines)
     assert any(x["delivery_days"] is None for x in lines)
+
+
+def test_rebuilt_mart_drops_months_that_are_gone(spark, tmp_path):
+    from marketlens.sources.tables import tables_from_rows
+    from datetime import datetime
+    from decimal import Decimal as D
+
+    def tables(months):
+        # Made-up single-item orders, one per month.
+        orders = [(f"o{m}", "c1", "delivered", datetime(2021, m, 2), None, None, None, None)
+                  for m in months]
+        items = [(f"o{m}", 1, "p1", "s1", None, D("1.00"), D("0.10")) for m in months]
+        return tables_from_rows(spark, {"customers": [("c1", "u1", None, None, "SP")],
+                                        "shop_orders": orders, "order_items": items})
+    path = str(tmp_path / "mart")
+    jobs.write_mart(mart.build_mart(tables([1, 2, 3])), path)
+    jobs.write_mart(mart.build_mart(tables([2])), path)
+    months = sorted(r.month for r in jobs.read_mart(spark, path).orders.collect())
+    assert months == ["2021-02"]
