@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.schemas import SCHEMAS
 from marketlens.operators.constraints import new_order_is_valid
@@ -13,6 +14,9 @@ from marketlens.session import output_dir, path_exists
 from marketlens.sources.tables import read_table
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_orders"].fields]
+# The intake tables: the order columns plus the batch they came in.
+INTAKE_SCHEMA = T.StructType(SCHEMAS["shop_orders"].fields
+                             + [T.StructField("intake_batch", T.StringType(), True)])
 
 
 def batch_id(batch: DataFrame) -> str:
@@ -38,7 +42,8 @@ def append_orders(spark: SparkSession, batch: DataFrame, orders_dir: str,
     flagged = batch.withColumn("_valid", F.coalesce(new_order_is_valid(), F.lit(False)))
     valid = flagged.filter("_valid").select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
     if path_exists(spark, orders_dir):
-        earlier = (spark.read.parquet(orders_dir).filter(F.col("intake_batch") != bid)
+        earlier = (spark.read.schema(INTAKE_SCHEMA).parquet(orders_dir)
+                   .filter(F.col("intake_batch") != bid)
                    .select("order_id"))
         # Cut lineage so the write below does not read the folder it replaces.
         valid = valid.join(earlier, "order_id", "left_anti").checkpoint(eager=True)
@@ -48,8 +53,8 @@ def append_orders(spark: SparkSession, batch: DataFrame, orders_dir: str,
     (flagged.filter(~F.col("_valid")).select(*ORDER_COLUMNS).withColumn("intake_batch", F.lit(bid))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("intake_batch").parquet(quarantine_dir))
-    return (spark.read.parquet(orders_dir).filter(F.col("intake_batch") == bid)
-            .select(*ORDER_COLUMNS))
+    return (spark.read.schema(INTAKE_SCHEMA).parquet(orders_dir)
+            .filter(F.col("intake_batch") == bid).select(*ORDER_COLUMNS))
 
 
 def new_order_intake(spark: SparkSession, tables_dir: str, orders_dir: str | None = None,

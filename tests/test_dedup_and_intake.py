@@ -37,3 +37,10 @@ def test_intake_appends_valid_rows_once_and_reruns_cleanly(spark, tmp_path):
     later = spark.createDataFrame([_order("o1", T), _order("o6", T)], SCHEMAS["shop_orders"])
     assert [r.order_id for r in append_orders(spark, later, orders, quarantine).collect()] == ["o6"]
     assert spark.read.parquet(orders).count() == 3
+
+
+def test_intake_of_a_batch_without_valid_rows(spark, tmp_path):
+    batch = spark.createDataFrame([_order("x1", None)], SCHEMAS["shop_orders"])
+    got = append_orders(spark, batch, str(tmp_path / "orders"), str(tmp_path / "quarantine"))
+    assert got.count() == 0
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
