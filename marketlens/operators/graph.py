@@ -1,13 +1,9 @@
-"""Clusters of orders linked through shared review ids.
+"""Connected components of a bipartite graph, and clusters of orders linked by reviews.
 
 Orders and reviews form a bipartite graph with one edge per review row. A
 cluster is a connected component with at least two orders, labelled by its
-smallest order id. Only reviews on two or more orders can link orders, so
-the search runs on those edges alone; each round takes, for every review,
-the smallest label of its orders and hands it back to them, and each order
-then jumps to its label's label, until no label changes. Grouping by review and by order merges labels map-side, so a review
-shared by a huge number of orders is still handled in parallel. Each round's
-labels are checkpointed to the shared folder to keep lineage short.
+smallest order id. Only reviews on two or more orders can link orders, so the
+search runs on those edges alone.
 """
 
 from __future__ import annotations
@@ -18,46 +14,41 @@ from pyspark.sql import functions as F
 from marketlens.session import shared_dir
 
 
-def component_labels(links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest order id reachable from each order over (review_id, order_id) links.
+def component_labels(links: DataFrame) -> DataFrame:
+    """The smallest node reachable from each node over (hub, node) links.
 
-    Each round hands every review the smallest label among its orders and
-    every order the smallest label among its reviews, then lets each order
-    jump to its label's own label. Labels are always order ids of the same
-    cluster and never grow, so the fixpoint gives every order the smallest
-    id of its cluster; the jump halves long chains, so rounds grow with the
-    logarithm of a chain's length rather than the length itself.
+    Returns (node, label). Each round, a hub passes the smallest label among
+    its nodes on to them. All nodes with the same old label then take the
+    smallest that any of them was passed, and each node jumps to its label's
+    own label. Whole groups merge at once, so even a long chain settles in a
+    few rounds. Every step is a minimum, which is merged before the shuffle, so
+    a hub or a component may hold any share of the nodes. Each round's labels
+    are checkpointed to the shared folder to keep the lineage short.
     """
     shared_dir(links.sparkSession)
-    labels = (links.select("order_id").distinct()
-              .withColumn("label", F.col("order_id")).checkpoint(eager=True))
-    for _ in range(max_rounds):
-        per_review = (links.join(labels, "order_id").groupBy("review_id")
-                      .agg(F.min("label").alias("label")))
-        spread = (links.join(per_review, "review_id").groupBy("order_id")
-                  .agg(F.min("label").alias("label")))
-        parents = spread.select(F.col("order_id").alias("label"), F.col("label").alias("_jump"))
-        updated = (spread.join(parents, "label", "left")
-                   .select("order_id", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-                   .checkpoint(eager=True))
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "order_id")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    while True:
+        passed = (links.join(labels, "node").groupBy("hub").agg(F.min("label").alias("new"))
+                  .join(links, "hub").groupBy("node").agg(F.min("new").alias("new")))
+        offers = labels.join(passed, "node")
+        merged = offers.join(offers.groupBy("label").agg(F.min("new").alias("best")), "label")
+        parents = merged.select(F.col("node").alias("best"), F.col("best").alias("up"))
+        updated = (merged.join(parents, "best").select(
+            "node", F.least("best", "up").alias("label"), (F.col("label") != F.least("best", "up")).alias("moved"))
+            .checkpoint())
+        labels = updated.select("node", "label")
+        if updated.filter("moved").isEmpty():
             return labels
-    raise RuntimeError(f"review links did not settle in {max_rounds} rounds")
 
 
 def review_link_clusters(reviews: DataFrame) -> DataFrame:
     """One row per cluster of two or more orders: smallest order id, orders, reviews."""
-    edges = reviews.select("review_id", "order_id").distinct()
-    shared = (edges.groupBy("review_id").agg(F.count(F.lit(1)).alias("n"))
-              .filter(F.col("n") >= 2).select("review_id"))
-    links = edges.join(shared, "review_id", "left_semi")
-    labels = component_labels(links)
-    members = edges.join(labels, "order_id")
+    edges = reviews.select(F.col("review_id").alias("hub"), F.col("order_id").alias("node")).distinct()
+    shared = edges.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2").select("hub")
+    labels = component_labels(edges.join(shared, "hub", "left_semi"))
+    members = edges.join(labels, "node")
     return (members.groupBy(F.col("label").alias("cluster_id")).agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct("review_id").alias("reviews"))
+        F.countDistinct("node").alias("orders"),
+        F.countDistinct("hub").alias("reviews"))
         .filter(F.col("orders") >= 2)
         .orderBy("cluster_id"))

@@ -1,5 +1,8 @@
 """Review-link clusters against union-find on made-up review rows."""
 
+import pytest
+
+from marketlens.operators import graph
 from marketlens.operators.graph import review_link_clusters
 
 # Made-up ids: a chain A-B-C through r1 and r2, a pair D-E, a lone order F with
@@ -47,3 +50,16 @@ def test_long_chain_settles(spark):
                                "review_comment_title string, review_comment_message string, "
                                "review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz")
     assert [tuple(r) for r in review_link_clusters(df).collect()] == [("o000", 40, 39)]
+
+
+@pytest.mark.parametrize("order", ["ends", "sorted"])
+def test_a_chain_of_a_thousand_settles_in_few_rounds(spark, monkeypatch, order):
+    # Made-up chain: in the hard case its two smallest ids are at its two ends.
+    ids = [0, *range(2, 1000), 1] if order == "ends" else list(range(1000))
+    edges = [(i, ids[i + d]) for i in range(999) for d in (0, 1)]
+    links = spark.createDataFrame(edges, "hub int, node int").coalesce(1).persist()
+    rounds = []
+    plain = type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda df, *a, **k: rounds.append(1) or plain(df, *a, **k))
+    assert graph.component_labels(links).select("label").distinct().collect() == [(0,)]
+    assert len(rounds) <= 21
