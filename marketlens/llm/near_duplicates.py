@@ -31,7 +31,8 @@ from marketlens.llm.words import hashed_words, slices
 from marketlens.operators.graph import component_labels
 
 #: N-gram rows that one task counts (about 100 MB), and that one trie may hold.
-COUNTED, IN_TRIE = 8_000_000, 2_000_000
+COUNTED, IN_TRIE = 2_000_000, 400_000
+_SLICE = 4 << 20
 #: Sets whose ids are broadcast to pick them from the documents (about 32 MB).
 BROADCAST_SETS = 1_000_000
 
@@ -60,10 +61,10 @@ def ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_shared(docs: DataFrame, size: int) -> DataFrame:
-    """(key, n, shared, copies): summed over the rows of a key, how many n-grams
-    each has, and how many of these occur in another row too.
+    """(key, n, shared): summed over the rows of a key, how many n-grams each has,
+    and how many of these occur in another row too.
 
-    Each slice of documents sends every counting task one packed message: its
+    Each slice of documents sends a counting task one packed message: its
     n-grams in order, as 32 bits within the task's part of the hash space, and
     whose they are. N-grams that collide there only seem to be shared.
     """
@@ -71,42 +72,53 @@ def _count_shared(docs: DataFrame, size: int) -> DataFrame:
     parts = max(1, math.ceil(total / 6 / COUNTED))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=_SLICE):
             row, h = ngrams(batch["text"], size)
             part = (h >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # ascending, as h is
             ends = np.searchsorted(part, np.arange(parts + 1).astype(np.uint64))
-            keys = batch["key"].to_numpy().tobytes()
+            key = batch["key"].to_numpy()
             cells = ((h * np.uint64(parts)) >> np.uint64(32)).astype(np.uint32)
-            steps = [np.diff(cells[a:b], prepend=np.uint32(0)) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(range(parts), pa.int32()), "keys": pa.array([keys] * parts, pa.binary()),
+            out = {"part": [], "slice": [], "keys": [], "low": [], "high": [], "owner": []}
+            for k in np.flatnonzero(np.diff(ends)):
+                mine = slice(ends[k], ends[k + 1])
+                present, owner = np.unique(row[mine], return_inverse=True)
+                steps = np.diff(cells[mine], prepend=np.uint32(0))
                 # Steps are small, so their upper halves compress to nearly nothing.
-                "low": pa.array([(s & np.uint32(0xFFFF)).astype(np.uint16).tobytes() for s in steps], pa.binary()),
-                "high": pa.array([(s >> np.uint32(16)).astype(np.uint16).tobytes() for s in steps], pa.binary()),
-                "owner": pa.array([row[a:b].astype(np.uint16 if len(batch) < 65536 else np.uint32).tobytes()
-                                   for a, b in zip(ends, ends[1:])], pa.binary())})
+                packed = (key[present], (steps & np.uint32(0xFFFF)).astype(np.uint16), (steps >> np.uint32(16)).astype(np.uint16),
+                          owner.astype(np.uint16 if len(present) <= 65536 else np.uint32))
+                out["part"].append(int(k))
+                out["slice"].append(int(key.sum()))  # only says where the answers meet
+                for name, values in zip(("keys", "low", "high", "owner"), packed, strict=True):
+                    out[name].append(values.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(v, {"part": pa.int32(), "slice": pa.int64()}.get(c, pa.binary())) for c, v in out.items()], list(out))
 
     def count(messages: pd.DataFrame) -> pd.DataFrame:
-        cells, owners, keys, base = [], [], [], 0
+        cells, owners, keys, base = [], [], [], [0]
         for m in messages.itertuples():
             low, high = np.frombuffer(m.low, np.uint16), np.frombuffer(m.high, np.uint16)
             cells.append(np.cumsum(low.astype(np.uint32) | high.astype(np.uint32) << np.uint32(16), dtype=np.uint32))
-            owners.append(np.frombuffer(m.owner, np.uint16 if len(m.owner) == 2 * len(low) else np.uint32) + np.int64(base))
-            keys.append(np.frombuffer(m.keys, np.int64))
-            base += len(keys[-1])
-        cell, owner, key = map(np.concatenate, (cells, owners, keys))
+            owners.append(np.frombuffer(m.owner, np.uint16 if len(m.owner) == 2 * len(low) else np.uint32) + np.int64(base[-1]))
+            base.append(base[-1] + len(m.keys) // 8)
+        cell, owner = np.concatenate(cells), np.concatenate(owners)
         order = np.argsort(cell, kind="stable")
         same = np.diff(cell[order]) == 0
         again = np.zeros(len(cell), bool)
-        again[order] = np.append(same, False)[:len(cell)] | np.append(False, same)[:len(cell)]
-        n, shared = np.bincount(owner, minlength=base), np.bincount(owner[again], minlength=base)
-        first = messages["part"].iloc[0] == 0  # one of the parts counts the rows
-        held = (n > 0) | first
-        return pd.DataFrame({"key": key[held], "n": n[held], "shared": shared[held], "copies": int(first)})
+        again[order] = np.append(same, False) | np.append(False, same)
+        n, shared = (np.bincount(o, minlength=base[-1]).astype(np.uint32) for o in (owner, owner[again]))
+        pack = lambda values: [values[a:b].tobytes() for a, b in zip(base, base[1:])]
+        return pd.DataFrame({"slice": messages["slice"], "keys": messages["keys"], "n": pack(n), "shared": pack(shared)})
 
-    messages = docs.select("key", "text").mapInArrow(send, "part int, keys binary, low binary, high binary, owner binary")
-    counts = messages.groupBy("part").applyInPandas(count, "key bigint, n bigint, shared bigint, copies bigint")
-    return counts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "shared", "copies")])
+    def add_up(answers: pd.DataFrame) -> pd.DataFrame:
+        join = lambda name, kind: np.frombuffer(b"".join(answers[name]), kind)
+        key, at = np.unique(join("keys", np.int64), return_inverse=True)
+        n, shared = (np.bincount(at, join(name, np.uint32), len(key)).astype(np.int64) for name in ("n", "shared"))
+        return pd.DataFrame({"key": key, "n": n, "shared": shared})
+
+    messages = docs.select("key", "text").mapInArrow(
+        send, "part int, slice bigint, keys binary, low binary, high binary, owner binary")
+    answers = messages.groupBy("part").applyInPandas(count, "slice bigint, keys binary, n binary, shared binary")
+    counts = answers.groupBy("slice").applyInPandas(add_up, "key bigint, n bigint, shared bigint")
+    return counts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "shared")])
 
 
 @dataclass
@@ -230,16 +242,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     not even each other, and have no component_id.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", text_key("text"))
-    firsts = docs.groupBy("key").agg(F.min("doc_id").alias("first"))
-    texts = store(_count_shared(docs, size).join(firsts, "key").select(
-        "key", "first", (F.col("n") / F.col("copies")).cast("bigint").alias("n_shingles"),
-        ((F.col("n") > 0) & (100 * F.col("shared") >= percent * F.col("n"))).alias("may_link")), "near-texts")
+    firsts = docs.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    texts = store(firsts.join(_count_shared(docs, size), "key", "left").select(
+        "key", "first", F.coalesce(F.col("n") / F.col("copies"), F.lit(0)).cast("bigint").alias("n_shingles"),
+        (F.col("n").isNotNull() & (100 * F.col("shared") >= percent * F.col("n"))).alias("may_link")), "near-texts")
     chosen = texts.filter("may_link").select("key", "first")
     if chosen.count() <= BROADCAST_SETS:
         chosen = F.broadcast(chosen)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=_SLICE):
             row, h = ngrams(batch["text"], size)
             order = np.argsort(row, kind="stable")
             ends = np.searchsorted(row[order], np.arange(len(batch) + 1)).astype(np.int32)
