@@ -18,11 +18,12 @@ it occurs, and never a group of rows in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,31 +33,48 @@ from marketlens.llm.words import hashed_words, slices
 
 #: Counts up to this are discounted by Good-Turing; all above lose as much as this one does.
 FEW = 5
-#: Entries that one part of a table is asked for (about 200 MB in its task).
-ASKED = 3_000_000
+#: Entries that one part of a table is asked for (about 100 MB in its task).
+ASKED = 1_500_000
+_SLICE = 6 << 20
 #: The end of a text, which is also the context of the first word of the next.
 _END = np.uint64(0x9E3779B97F4A7C15)
 
 _ARRAYS = "slice bigint, part int, name string, data binary"
-_TYPES = {"hash": np.uint64, "word": np.uint32, "doc": np.int64, "known_id": np.bool_, "train": np.bool_, "ends": np.int64,
-          "asked": np.uint64, "count": np.uint32, "total": np.int64, "owner": np.bool_, "kept": np.float64, "lower": np.float64,
-          "pair_asked": np.uint64, "pair_count": np.uint32, "pair_total": np.int64, "pair_owner": np.bool_, "left": np.float64}
+_TYPES = {"hash": np.uint64, "word": np.uint16, "word_high": np.uint16, "doc": np.int64, "known_id": np.bool_, "train": np.bool_, "ends": np.int64,
+          "asked": np.uint64, "count": np.uint32, "total": np.uint32, "owner": np.bool_, "kept": np.float64, "lower": np.float64,
+          "pair_asked": np.uint64, "pair_count": np.uint32, "pair_total": np.uint32, "pair_owner": np.bool_, "left": np.float64,
+          "seen": np.int64}
+
+
+#: What a slice of the corpus is stored as.
+_STORED = ("hash", "word", "word_high", "doc", "known_id", "train", "ends")
+
+
+def _packed(name: str, values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype(_TYPES[name]).tobytes(), 1)
+
+
+def _unpacked(name: str, data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), _TYPES[name])
 
 
 def _rows(arrays: dict[str, np.ndarray], slice_id: int = 0, part: int = 0) -> list[tuple]:
-    return [(slice_id, part, name, values.astype(_TYPES[name]).tobytes()) for name, values in arrays.items()]
+    return [(slice_id, part, name, _packed(name, values)) for name, values in arrays.items()]
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["slice", "part", "name", "data"])
 
 
-def _arrays(rows: pd.DataFrame) -> dict[str, np.ndarray]:
-    """The arrays of one slice; those that came from several parts are joined in order."""
+def _arrays(named: Iterable[tuple[str, bytes]]) -> dict[str, np.ndarray]:
+    """The arrays of one slice; those that came from several parts are joined in the order given."""
     held: dict[str, list[np.ndarray]] = {}
-    for r in rows.sort_values("part").itertuples():
-        held.setdefault(r.name, []).append(np.frombuffer(r.data, _TYPES[r.name]))
-    return {name: np.concatenate(parts) for name, parts in held.items()}
+    for name, data in named:
+        held.setdefault(name, []).append(_unpacked(name, data))
+    out = {name: np.concatenate(parts) for name, parts in held.items()}
+    # Few words have high numbers, so the upper halves compress well when kept apart.
+    out["word"] = out["word"].astype(np.int64) | out.pop("word_high").astype(np.int64) << 16
+    return out | {name: out[name].astype(np.int64) for name in ("total", "pair_total") if name in out}
 
 
 def discounts(of_count: np.ndarray) -> np.ndarray:
@@ -106,29 +124,40 @@ def _by_part(hashes: np.ndarray, parts: int) -> list[tuple[int, slice]]:
 def _per_slice(rows: DataFrame, work: Callable[[dict[str, np.ndarray], int], list[tuple]], schema: str = _ARRAYS) -> DataFrame:
     """Run ``work`` on the arrays of every slice."""
     names = [c.split()[0] for c in schema.split(", ")]
-    return rows.groupBy("slice").applyInPandas(
-        lambda key, part: pd.DataFrame(work(_arrays(part), int(key[0])), columns=names), schema)
+
+    def run(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("part")
+        return pd.DataFrame(work(_arrays(zip(part["name"], part["data"], strict=True)), int(key[0])), columns=names)
+
+    return rows.groupBy("slice").applyInPandas(run, schema)
+
+
+def _ask(corpus: DataFrame, question: Callable[[dict[str, np.ndarray], int], list[tuple]]) -> DataFrame:
+    """What every stored slice asks, which takes no shuffle."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for r in frame.itertuples():
+                yield _frame(question(_arrays(zip(_STORED, r.data, strict=True)), r.slice))
+
+    return corpus.mapInPandas(run, _ARRAYS)
 
 
 def _slices(docs: DataFrame) -> DataFrame:
     """The corpus as slices: distinct word hashes in order, and each text as numbers of these."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=_SLICE):
             row, index, hashes = hashed_words(batch["text"])
             n = np.bincount(row, minlength=len(batch))
             ends = np.cumsum(n + 1)
             all_hashes = np.insert(hashes[index], np.cumsum(n), _END)
             distinct, word = np.unique(all_hashes, return_inverse=True)
-            arrays = {"hash": distinct, "word": word, "doc": batch["doc_id"].fill_null(0).to_numpy(),
+            arrays = {"hash": distinct, "word": word & 0xFFFF, "word_high": word >> 16, "doc": batch["doc_id"].fill_null(0).to_numpy(),
                       "known_id": batch["doc_id"].is_valid().to_numpy(zero_copy_only=False),
                       "train": batch["train"].fill_null(False).to_numpy(zero_copy_only=False), "ends": ends}
-            yield pa.RecordBatch.from_pydict({"data": [[v.astype(_TYPES[k]).tobytes() for k, v in arrays.items()]]},
+            yield pa.RecordBatch.from_pydict({"data": [[_packed(k, v) for k, v in arrays.items()]]},
                                              pa.schema([("data", pa.list_(pa.binary()))]))
 
-    names = F.array(*[F.lit(n) for n in ("hash", "word", "doc", "known_id", "train", "ends")])
-    packed = docs.mapInArrow(run, "data array<binary>").withColumn("slice", F.monotonically_increasing_id())
-    return (packed.select("slice", F.explode(F.arrays_zip(names.alias("name"), "data")).alias("x"))
-            .select("slice", F.lit(0).alias("part"), "x.name", "x.data"))
+    return docs.mapInArrow(run, "data array<binary>").withColumn("slice", F.monotonically_increasing_id())
 
 
 def _totals(asked: DataFrame, prefix: str = "") -> tuple[DataFrame, np.ndarray]:
@@ -138,7 +167,7 @@ def _totals(asked: DataFrame, prefix: str = "") -> tuple[DataFrame, np.ndarray]:
     """
     def total(rows: pd.DataFrame) -> pd.DataFrame:
         part, ids = int(rows["part"].iloc[0]), sorted(set(rows["slice"]))
-        by = {(r.slice, r.name): np.frombuffer(r.data, _TYPES[r.name]) for r in rows.itertuples()}
+        by = {(r.slice, r.name): _unpacked(r.name, r.data) for r in rows.itertuples()}
         hashes = np.concatenate([by[i, prefix + "asked"] for i in ids])
         counts = np.concatenate([by[i, prefix + "count"] for i in ids])
         distinct, entry = np.unique(hashes, return_inverse=True)
@@ -150,12 +179,12 @@ def _totals(asked: DataFrame, prefix: str = "") -> tuple[DataFrame, np.ndarray]:
         out = [row for i, t, o in zip(ids, np.split(sums[entry], cut), np.split(owner, cut), strict=True)
                for row in _rows({prefix + "total": t, prefix + "owner": o}, i, part)]
         seen = np.bincount(np.minimum(sums, FEW + 2), minlength=FEW + 3)
-        return _frame([*out, *_rows({"total": np.array([(sums > 0).sum(), sums.sum(), *seen[1:FEW + 2]])}, -1, part)])
+        return _frame([*out, *_rows({"seen": np.array([(sums > 0).sum(), sums.sum(), *seen[1:FEW + 2]])}, -1, part)])
 
     answers = store(asked.groupBy("part").applyInPandas(total, _ARRAYS), "lm-totals")
     sums = np.zeros(FEW + 3, np.int64)
     for row in answers.filter("slice = -1").select("data").toLocalIterator():  # a few numbers per part
-        sums += np.frombuffer(row.data, np.int64)
+        sums += _unpacked("seen", row.data)
     return answers.filter("slice >= 0"), sums
 
 
@@ -187,8 +216,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return [row for k, at in _by_part(distinct, parts)
                 for row in _rows({"pair_asked": distinct[at], "pair_count": count[at]}, i, k)]
 
-    words, (types, tokens, *of_count) = _totals(_per_slice(corpus, ask_words))
-    pairs, (_, _, *of_pairs) = _totals(_per_slice(corpus, ask_pairs), "pair_")
+    words, (types, tokens, *of_count) = _totals(_ask(corpus, ask_words))
+    pairs, (_, _, *of_pairs) = _totals(_ask(corpus, ask_pairs), "pair_")
     d1, d2 = discounts(np.array([0, *of_count])), discounts(np.array([0, *of_pairs]))
     few = np.arange(FEW + 1)
     once = np.array([0, *of_count[:FEW]])
@@ -213,7 +242,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def left(rows: pd.DataFrame) -> pd.DataFrame:
         """The back-off weight a(v) of each context, for every slice that asked."""
         part, ids = int(rows["part"].iloc[0]), sorted(set(rows["slice"]))
-        by = {(r.slice, r.name): np.frombuffer(r.data, _TYPES[r.name]) for r in rows.itertuples()}
+        by = {(r.slice, r.name): _unpacked(r.name, r.data) for r in rows.itertuples()}
         join = lambda name: np.concatenate([by[i, name] for i in ids])
         distinct, entry = np.unique(join("asked"), return_inverse=True)
         kept, lower = (np.bincount(entry, join(name), len(distinct)) for name in ("kept", "lower"))
@@ -221,7 +250,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         cut = np.cumsum([len(by[i, "asked"]) for i in ids])[:-1]
         return _frame([row for i, w in zip(ids, np.split(weight, cut), strict=True) for row in _rows({"left": w}, i, part)])
 
-    known = corpus.unionByName(words).unionByName(pairs)
+    stored = F.explode(F.arrays_zip(F.array(*map(F.lit, _STORED)).alias("name"), "data")).alias("x")
+    known = corpus.select("slice", F.lit(0).alias("part"), stored).select("slice", "part", "x.*").unionByName(words).unionByName(pairs)
     weights = store(_per_slice(known, ask_left).groupBy("part").applyInPandas(left, _ARRAYS), "lm-weights")
 
     def score(s: dict[str, np.ndarray], _: int) -> list[tuple]:
