@@ -54,3 +54,8 @@ def delivery_bucket(days: Column) -> Column:
             .when(days <= 14, "08-14 days")
             .when(days <= 30, "15-30 days")
             .otherwise("31+ days"))
+
+
+def null_safe(columns: list[str]) -> list[Column]:
+    """Columns to hash a row by: hash functions skip NULLs, so each value comes with whether it is one."""
+    return [x for c in columns for x in (F.col(c).isNull(), F.col(c))]

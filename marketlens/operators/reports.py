@@ -115,8 +115,10 @@ def revenue_by_category(tables: Tables, enriched: DataFrame | None = None) -> Da
 def revenue_by_state(tables: Tables, enriched: DataFrame | None = None) -> DataFrame:
     """Commercial item revenue per customer state, with a dense rank."""
     e = _commercial(_enriched(tables, enriched))
-    grouped = e.groupBy("customer_state").agg(
-        F.countDistinct("order_id").alias("orders"),
+    # An order has one customer, so orders are rows here and only one distinct count is left.
+    per_order = e.groupBy("customer_state", "order_id", "customer_unique_id").agg(F.sum("price").alias("price"))
+    grouped = per_order.groupBy("customer_state").agg(
+        F.count("order_id").alias("orders"),
         F.countDistinct("customer_unique_id").alias("customers"),
         F.sum("price").cast("decimal(22,2)").alias("revenue"))
     dense = F.dense_rank().over(Window.orderBy(F.col("revenue").desc_nulls_first()))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.domain import is_commercial, month_start, whole_days
+from marketlens.functions.domain import is_commercial, month_start, null_safe, whole_days
 from marketlens.functions.exact import mean
 from marketlens.functions.schemas import UNKNOWN_CATEGORY
 from marketlens.operators.cleaning import clean_categories
@@ -30,6 +30,10 @@ KEY_COPIES = {
 NO_REPEATS = ("order_payments", "sellers", "product_categories")
 
 
+# Keys that stay apart whatever their rows' fingerprints are.
+ROW_KEYS = {"order_reviews": ("review_id", "order_id")}
+
+
 def unique_rows(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     """Rows of ``table`` with exact repeats counted once, projected to ``columns``.
 
@@ -50,8 +54,10 @@ def unique_rows(df: DataFrame, table: str, columns: list[str] | None = None) ->
         return df.select(*keep).dropDuplicates(list(key)).select(*cols)
     if set(cols) == set(df.columns):
         return df.select(*cols).distinct()
-    fingerprint = [F.xxhash64(*df.columns).alias("_fp64"), F.hash(*df.columns).alias("_fp32")]
-    return df.select(*cols, *fingerprint).distinct().drop("_fp64", "_fp32")
+    values = null_safe(df.columns)
+    keys = [k for k in ROW_KEYS.get(table, ()) if k not in cols]
+    fingerprint = [F.xxhash64(*values).alias("_fp64"), F.hash(*values).alias("_fp32")]
+    return df.select(*cols, *keys, *fingerprint).distinct().select(*cols)
 
 
 def prepared(tables: Tables) -> Tables:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from marketlens.functions.schemas import SCHEMAS
 from marketlens.operators.constraints import new_order_is_valid
 from marketlens.session import output_dir, path_exists
+from marketlens.functions.domain import null_safe
 from marketlens.sources.tables import read_table
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_orders"].fields]
@@ -22,7 +23,7 @@ INTAKE_SCHEMA = T.StructType(SCHEMAS["shop_orders"].fields
 def batch_id(batch: DataFrame) -> str:
     """A content hash of a batch: the same rows give the same id on every run."""
     row = batch.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)")).alias("h")).collect()[0]
+                    F.sum(F.xxhash64(*null_safe(batch.columns)).cast("decimal(38,0)")).alias("h")).collect()[0]
     return hashlib.sha1(f"{row['n']}:{row['h']}".encode()).hexdigest()[:16]
 
 

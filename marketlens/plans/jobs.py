@@ -9,6 +9,7 @@ unless given a location.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -310,6 +311,20 @@ MONTH_PARTITIONED = ("orders", "payments")
 
 
 def write_mart(m: mart_ops.Mart, path: str) -> None:
+    """Keep a build of the mart in a folder of its own below ``path``.
+
+    The build is recorded, in one small commit, only after all its parts are
+    complete. A stopped build is thus never read, and slices that are reading
+    the build before it aren't disturbed.
+    """
+    spark = m.orders.sparkSession
+    build = f"build-{uuid.uuid4().hex[:12]}"
+    _write_parts(m, f"{path}/{build}")
+    (spark.range(1).select(F.lit(build).alias("build"), F.current_timestamp().alias("built_at"))
+     .coalesce(1).write.mode("append").parquet(f"{path}/builds"))
+
+
+def _write_parts(m: mart_ops.Mart, path: str) -> None:
     def writer(part: str):
         def write() -> None:
             df = getattr(m, part)
@@ -317,11 +332,9 @@ def write_mart(m: mart_ops.Mart, path: str) -> None:
                 # Contiguous (month, order) ranges per task: about one file per
                 # task, and a very large month still spreads over many tasks.
                 df = df.repartitionByRange("month", "order_id")
-                # Replace the whole dataset: months absent from a rebuild must go.
-                (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-                 .partitionBy("month").parquet(f"{path}/{part}"))
+                df.write.partitionBy("month").parquet(f"{path}/{part}")
             else:
-                df.write.mode("overwrite").parquet(f"{path}/{part}")
+                df.write.parquet(f"{path}/{part}")
         return write
     run_all({part: writer(part) for part in MART_PARTS})
 
@@ -342,7 +355,10 @@ MART_SCHEMAS = {
 
 
 def read_mart(spark: SparkSession, path: str) -> mart_ops.Mart:
-    """Read a kept mart; columns come back in their usual order."""
+    """Read the latest complete build of a kept mart; columns come back in their usual order."""
+    builds = spark.read.schema("build string, built_at timestamp").parquet(f"{path}/builds")
+    path = f"{path}/{builds.orderBy(F.desc('built_at')).first().build}"
+
     def read(part: str) -> DataFrame:
         schema = MART_SCHEMAS[part]
         names = [column.strip().split(" ")[0] for column in schema.split(", ")]
@@ -402,7 +418,7 @@ def dashboard_data_build(spark: SparkSession, tables_dir: str,
 
 def _slice_mart(spark: SparkSession, tables_dir: str, mart_dir: str | None) -> mart_ops.Mart:
     path = mart_dir or mart_location(spark, tables_dir)
-    if not path_exists(spark, f"{path}/calendar/_SUCCESS"):
+    if not path_exists(spark, f"{path}/builds/_SUCCESS"):
         write_mart(_mart(spark, tables_dir), path)
     return read_mart(spark, path)
 
@@ -412,7 +428,7 @@ def dashboard_slice_refresh(spark: SparkSession, tables_dir: str, month_from: st
                             category: str | None = None, mart_dir: str | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Compute and write the eight panels of one slice; return its KPI row."""
-    m = _slice_mart(spark, tables_dir, mart_dir).persist()
+    m = _slice_mart(spark, tables_dir, mart_dir)
     s = slices.Slice(month_from, month_to, state, category)
     tag = "-".join(str(v) for v in (s.bounds() + (state, category)))
     out = out_dir or output_dir(spark, "slices", dataset_tag(tables_dir),

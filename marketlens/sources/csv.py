@@ -24,8 +24,13 @@ _BOM = "﻿"
 _NULL_MARKER = "\u0000null\u0000"
 
 
-def _reader(spark: SparkSession):
-    return (spark.read.option("header", True).option("multiLine", True)
+# Tables of ids, codes, numbers and times only. No field of theirs holds a line
+# break, so a large file of theirs is read by many tasks.
+ONE_LINE_ROWS = ("shop_orders", "order_items", "order_payments")
+
+
+def _reader(spark: SparkSession, table: str):
+    return (spark.read.option("header", True).option("multiLine", table not in ONE_LINE_ROWS)
             .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", TIMESTAMP_FORMAT)
@@ -50,7 +55,7 @@ def load_csv_typed(spark: SparkSession, table: str, path: str, verify: bool = Tr
     ``verify`` every value is parsed now, and any bad value fails the load.
     """
     schema = SCHEMAS[table]
-    df = (_reader(spark).schema(schema).option("mode", "FAILFAST")
+    df = (_reader(spark, table).schema(schema).option("mode", "FAILFAST")
           .option("enforceSchema", True).option("nullValue", _NULL_MARKER).option("emptyValue", "")
           .csv(path))
     if verify:
@@ -74,7 +79,7 @@ def load_csv_by_name(spark: SparkSession, table: str, path: str, verify: bool =
     A byte-order mark before the first name is ignored; empty fields, quoted
     or not, become NULL; other fields are parsed to the declared types.
     """
-    raw = (_reader(spark).option("mode", "FAILFAST").option("inferSchema", False)
+    raw = (_reader(spark, table).option("mode", "FAILFAST").option("inferSchema", False)
            .option("nullValue", "").csv(path))
     renamed = raw.toDF(*[c.lstrip(_BOM) for c in raw.columns])
     df = renamed.select([_parse(f.name, f.dataType) for f in SCHEMAS[table].fields])
