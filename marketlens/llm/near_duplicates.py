@@ -125,8 +125,8 @@ def _count_shared(docs: DataFrame, size: int) -> DataFrame:
 class Node:
     """A run of n-grams that the sets from ``low`` up to ``high`` have in common."""
 
-    grams: frozenset[int]
-    depth: int  # n-grams from the root to the end of this run
+    start: int  # n-grams from the root to the beginning and to the end of this run
+    depth: int
     low: int
     high: int
     longest: int  # the largest of the sets
@@ -135,7 +135,7 @@ class Node:
 
 def build_trie(sets: list[tuple[int, ...]]) -> Node:
     """The root over sorted sets, which are distinct tuples in one global order."""
-    root = Node(frozenset(), 0, 0, len(sets), max(map(len, sets)), [])
+    root = Node(0, 0, 0, len(sets), max(map(len, sets)), [])
     work = [root]
     while work:
         node = work.pop()
@@ -147,27 +147,51 @@ def build_trie(sets: list[tuple[int, ...]]) -> Node:
             last, to = sets[end - 1], node.depth + 1
             while to < min(len(first), len(last)) and first[to] == last[to]:
                 to += 1
-            node.children.append(Node(frozenset(first[node.depth:to]), to, low, end, max(map(len, sets[low:end])), []))
+            node.children.append(Node(node.depth, to, low, end, max(map(len, sets[low:end])), []))
             work.append(node.children[-1])
             low = end
     return root
 
 
-def search_trie(root: Node, sizes: list[int], which: int, grams: frozenset[int], component: np.ndarray, percent: int) -> list[int]:
-    """The sets that link with the set ``which``, but for those already in its component."""
-    found, n, mine = [], len(grams), component[which]
-    work = [(root, 0)]
+def join_trie(root: Node, sets: list[tuple[int, ...]], component: np.ndarray, percent: int) -> None:
+    """Merge the components of the sets that link, in ``component``.
+
+    One walk serves all sets: each node takes on the sets that may still link
+    with one below it, and their overlaps with the path so far. A set only
+    looks for those before it, so each pair meets once.
+    """
+    sizes = np.array([len(s) for s in sets])
+    flat = np.concatenate([np.array(s, np.int64) for s in sets])
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(flat, kind="stable")]
+    upto = np.append(0, np.cumsum(np.bincount(flat)))
+    held = np.zeros(len(sets), np.int64)
+    everyone = np.arange(len(sets))
+    work = [(root, everyone, np.zeros(len(sets), np.int64))]
     while work:
-        node, overlap = work.pop()
-        if (component[node.low:node.high] == mine).all():
+        node, which, overlap = work.pop()
+        after = np.searchsorted(which, node.low, "right")
+        which, overlap = which[after:], overlap[after:]
+        # Of the union so far, which can only grow, and of the overlap at its best.
+        apart = sizes[which] + node.start - overlap
+        may = 100 * np.minimum(sizes[which], overlap + node.longest - node.start) >= percent * apart
+        below = component[node.low:node.high]
+        if (below == below[0]).all():
+            may &= component[which] != below[0]
+        which, overlap = which[may], overlap[may]
+        if not len(which):
             continue
-        overlap += len(node.grams & grams)
-        apart = n + node.depth - overlap  # n-grams of the union so far, which can only grow
-        if sizes[node.low] == node.depth and component[node.low] != mine and 100 * overlap >= percent * apart:
-            found.append(node.low)
-        work += [(child, overlap) for child in node.children
-                 if 100 * min(n, overlap + child.longest - node.depth) >= percent * apart]
-    return found
+        run = sets[node.low][node.start:node.depth]
+        if run:
+            hits = np.concatenate([holders[upto[gram]:upto[gram + 1]] for gram in run])
+            np.add.at(held, hits, 1)
+            overlap = overlap + held[which]
+            held[hits] = 0
+        if sizes[node.low] == node.depth:
+            found = which[100 * overlap >= percent * (sizes[which] + node.depth - overlap)]
+            labels = np.unique(component[np.append(found, node.low)])
+            if len(labels) > 1:
+                component[np.isin(component, labels)] = labels[0]
+        work += [(child, which, overlap) for child in node.children]
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -177,12 +201,8 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     rank[np.argsort(-count, kind="stable")] = np.arange(len(grams))
     ordered = [tuple(np.sort(part).tolist()) for part in np.split(rank[place], np.cumsum([len(s) for s in sets])[:-1])]
     order = sorted(range(len(sets)), key=ordered.__getitem__)
-    trie, component, sizes = build_trie([ordered[i] for i in order]), np.array(order), [len(sets[i]) for i in order]
-    for which, i in enumerate(order):
-        for other in search_trie(trie, sizes, which, frozenset(ordered[i]), component, percent):
-            a, b = component[which], component[other]
-            if a != b:
-                component[component == max(a, b)] = min(a, b)
+    component, ordered = np.array(order), [ordered[i] for i in order]
+    join_trie(build_trie(ordered), ordered, component, percent)
     out = np.empty(len(sets), np.int64)
     out[order] = component
     return out
