@@ -132,15 +132,22 @@ def revenue_by_state(tables: Tables, enriched: DataFrame | None = None) -> DataF
 def top_sellers(tables: Tables, n: int = 20, enriched: DataFrame | None = None) -> DataFrame:
     """The ``n`` sellers with the highest commercial revenue.
 
-    The top ``n`` are taken first (a distributed top-k), then ranked; the
-    rank among them equals the rank among all sellers, since every seller
-    with a strictly higher revenue is also among them.
+    Items are added up per seller and order, then per seller, and only these
+    totals meet the seller's place, so a seller of any size is spread over
+    many tasks. The top ``n`` are taken first (a distributed top-k), then
+    ranked; the rank among them equals the rank among all sellers, since every
+    seller with a strictly higher revenue is also among them.
     """
-    e = _commercial(_enriched(tables, enriched))
-    grouped = e.groupBy("seller_id", "seller_state", "seller_city").agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("units_sold"),
+    items = enriched if enriched is not None else views.order_items_enriched(tables, with_sellers=False)
+    per_order = _commercial(items).groupBy("order_id", "seller_id").agg(
+        F.count(F.lit(1)).alias("units"), F.sum("price").alias("price"))
+    totals = per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("units").alias("units_sold"),
         F.sum("price").cast("decimal(22,2)").alias("revenue"))
+    places = views.unique_rows(tables.sellers, "sellers", ["seller_id", "seller_state", "seller_city"])
+    grouped = totals.join(places, "seller_id").select(
+        "seller_id", "seller_state", "seller_city", "orders", "units_sold", "revenue")
     top = grouped.orderBy(F.col("revenue").desc_nulls_first(), F.col("seller_id").asc_nulls_last(),
                           F.col("seller_state").asc_nulls_last(),
                           F.col("seller_city").asc_nulls_last()).limit(n)

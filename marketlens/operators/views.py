@@ -65,12 +65,13 @@ def prepared(tables: Tables) -> Tables:
     return clean_categories(tables)
 
 
-def order_items_enriched(tables: Tables, cleaned: bool = False) -> DataFrame:
+def order_items_enriched(tables: Tables, cleaned: bool = False, with_sellers: bool = True) -> DataFrame:
     """One row per item, with its order, customer, category and seller.
 
     Items whose order, customer, product or seller is unknown drop out.
     The category is the English name, else the source name, else
-    'unknown'. Non-commercial items are flagged, not dropped.
+    'unknown'. Non-commercial items are flagged, not dropped. Without
+    ``with_sellers`` items keep only the seller's id, known or not.
     """
     t = tables if cleaned else prepared(tables)
     items = unique_rows(t.order_items, "order_items", [
@@ -81,22 +82,23 @@ def order_items_enriched(tables: Tables, cleaned: bool = False) -> DataFrame:
         "customer_id", "customer_unique_id", "customer_state", "customer_city"])
     products = unique_rows(t.products, "products", ["product_id", "product_category_name"])
     sellers = unique_rows(t.sellers, "sellers", ["seller_id", "seller_state", "seller_city"])
-    categories = t.product_categories
 
-    # Orders meet customers at order grain, so the shuffle on the customer key
-    # moves order rows rather than item rows.
+    # Orders meet customers and products meet categories before the items come
+    # in, so no item row is shuffled on a customer or on one of the few categories.
     orders = orders.join(customers, "customer_id")
+    products = products.join(t.product_categories, "product_category_name", "left")
     joined = (items.join(orders, "order_id")
-              .join(products, "product_id")
-              .join(sellers, "seller_id")
-              .join(categories, "product_category_name", "left"))
+              .join(products, "product_id"))
+    place = []
+    if with_sellers:
+        joined, place = joined.join(sellers, "seller_id"), ["seller_state", "seller_city"]
     return joined.select(
         "order_id", "order_item_id", "order_status", "order_purchase_timestamp",
         month_start("order_purchase_timestamp").alias("order_month"),
         "customer_unique_id", "customer_state", "customer_city", "product_id",
         F.coalesce("product_category_name_english", "product_category_name",
                    F.lit(UNKNOWN_CATEGORY)).alias("category_name"),
-        "seller_id", "seller_state", "seller_city", "price", "freight_value",
+        "seller_id", *place, "price", "freight_value",
         is_commercial().alias("is_commercial_order"))
 
 

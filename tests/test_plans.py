@@ -1,6 +1,7 @@
 """Physical plans stay on the JVM and never pair rows wholesale."""
 
 import os
+import re
 
 import pytest
 
@@ -29,3 +30,22 @@ def test_plan_has_no_python_udfs_or_pairing_joins(spark, data_dir, name):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in FORBIDDEN if node in plan], plan
+
+
+def test_items_are_not_shuffled_on_the_category(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.order_items_enriched(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    for at, line in enumerate(lines):
+        if re.search(r"hashpartitioning\(product_category_name#", line):
+            below = []
+            for other in lines[at + 1:]:
+                if depth(other) <= depth(line):
+                    break
+                below.append(other)
+            assert not any("order_item_id" in other for other in below), plan
