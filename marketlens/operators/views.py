@@ -50,8 +50,10 @@ def unique_rows(df: DataFrame, table: str, columns: list[str] | None = None) ->
         return df.select(*cols)
     if table in KEY_COPIES:
         key = KEY_COPIES[table]
-        keep = cols + [k for k in key if k not in cols]
-        return df.select(*keep).dropDuplicates(list(key)).select(*cols)
+        kept = df.select(*cols, *[k for k in key if k not in cols])
+        # Grouping on one key alone leaves the rows partitioned for the join on it.
+        # No join uses a wider key, and grouping on all columns needs no sort.
+        return (kept.dropDuplicates(list(key)) if len(key) == 1 else kept.distinct()).select(*cols)
     if set(cols) == set(df.columns):
         return df.select(*cols).distinct()
     values = null_safe(df.columns)
