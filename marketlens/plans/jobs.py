@@ -24,6 +24,7 @@ from marketlens.operators.ids import assign_geolocation_ids as number_geolocatio
 from marketlens.sources import catalog, export
 from marketlens.sources.parallel import run_all, write_parquet_all
 from marketlens.sources.tables import Tables, read_table, read_tables
+from marketlens.sources.views import VIEWS
 from marketlens.session import output_dir, path_exists
 
 
@@ -520,23 +521,11 @@ def kpi_path_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Loads and publication --------------------------------------------------------------------
 
-VIEW_BUILDERS = {
-    "order_items_enriched": lambda f: views.order_items_enriched(_bundle(f)),
-    "order_summary": lambda f: views.order_summary(_bundle(f)),
-    "monthly_sales": lambda f: views.monthly_sales(_bundle(f)),
-    "customer_metrics": lambda f: views.customer_metrics(_bundle(f)),
-}
-
-
-def _bundle(frames: dict[str, DataFrame]) -> Tables:
-    return Tables(**{name: frames[name] for name in SCHEMAS if name in frames})
-
-
 def publish_tables(spark: SparkSession, tables_dir: str, database: str = "marketplace") -> DataFrame:
     """Replace the nine tables of ``database`` and register the four views."""
     t = _tables(spark, tables_dir)
     frames = {name: t.get(name) for name in SCHEMAS}
-    published = catalog.publish_tables(spark, frames, database, VIEW_BUILDERS)
+    published = catalog.publish_tables(spark, frames, database, VIEWS)
     counts = run_all({name: (lambda d=df: _count(d)) for name, df in published.items()})
     rows = [(name, counts[name]) for name in published]
     return _counts_frame(spark, rows, "name", "row_count")
@@ -553,7 +542,7 @@ def warehouse_full_load(spark: SparkSession, tables_dir: str,
     t = validated_tables(spark, tables_dir)
     constraints.require_valid(t)
     frames = {name: t.get(name) for name in SCHEMAS}
-    published = catalog.publish_tables(spark, frames, database, VIEW_BUILDERS)
+    published = catalog.publish_tables(spark, frames, database, VIEWS)
     counts = run_all({name: (lambda d=df: _count(d)) for name, df in published.items()})
     rows = [(name, counts[name]) for name in published]
     return _counts_frame(spark, rows, "name", "row_count")

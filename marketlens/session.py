@@ -69,9 +69,9 @@ def shared_dir(spark: SparkSession) -> str:
     It is the folder the cluster names in ``spark.checkpoint.dir``; every
     executor can read and write it, so it is also where lineage is cut.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path, named = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    if not path and named:  # the context's own folder; naming it again would nest a new one in it
+        return named.rstrip("/")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder the whole "
