@@ -278,7 +278,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             yield pa.RecordBatch.from_arrays([batch["key"], pa.ListArray.from_arrays(ends, h[order].view(np.int64))], ["key", "grams"])
 
     picked = docs.join(chosen, (docs["key"] == chosen["key"]) & docs["doc_id"].eqNullSafe(chosen["first"]), "left_semi")
-    held = store(picked.select("key", "text").mapInArrow(grams, "key bigint, grams array<bigint>")
+    # Repeated rows share even the doc_id, so one row of each text is taken.
+    held = store(picked.select("key", "text").dropDuplicates(["key"]).mapInArrow(grams, "key bigint, grams array<bigint>")
                  .withColumn("n", F.size("grams")).withColumn("same", F.xxhash64("grams")), "near-sets")
     # Texts with equal sets are one set from here on.
     members = held.select("key", "same", "n").join(held.groupBy("same", "n").agg(F.min("key").alias("set")), ["same", "n"])

@@ -65,6 +65,18 @@ def test_one_of_each_component_stays(spark):
     assert near.keep_one_of_each(df.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_one_text(spark, tmp_path):
+    long = " ".join(f"w{k}" for k in range(40))
+    rows = [(3, long), (3, long), (None, "rows without an id"), (None, "rows without an id"), (7, f"{long} end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near.near_duplicates(docs).select("n_shingles", "component_id").collect()
+    assert sorted(tuple(r) for r in found if r.component_id) == [(36, 3), (37, 3)]
+    assert [tuple(r) for r in found if not r.component_id] == [(1, None)]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = near.document_components(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (3, 3), (3, 3), (7, 3)]
+
+
 def test_trie_finds_every_component():
     rnd = np.random.default_rng(4)
     base = rnd.integers(0, 400, 60)
