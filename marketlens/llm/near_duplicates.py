@@ -252,14 +252,15 @@ def _set_links(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per distinct text: ``key``, ``n_shingles`` and ``component_id``.
+    """One row per distinct text: ``key``, ``n_shingles``, ``component_id`` and ``kept_key``.
 
     ``docs`` has doc_id and text; ``key`` is ``text_key`` of the text.
     n_shingles counts its distinct n-grams of ``size`` words (A-Z in lower
     case), and component_id is the smallest doc_id that links reach from it,
     links being ``percent`` or more of likeness. Null ids are passed over
-    unless a component has no others. Texts without words link with nothing,
-    not even each other, and have no component_id.
+    unless a component has no others. kept_key is the key of the text that
+    stands for the component, one with that doc_id. Texts without words link
+    with nothing, not even each other, and have neither.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", text_key("text"))
     firsts = docs.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
@@ -290,9 +291,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     groups = members.select("key", "set").distinct().join(labels, "set", "left").select(
         "key", F.coalesce("label", "set").alias("group"))
     whole = texts.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
-    least = whole.filter("n_shingles > 0").groupBy("group").agg(F.min("first").alias("component_id"))
+    # Ids before nulls; the key decides between texts that share an id or have none.
+    least = whole.filter("n_shingles > 0").groupBy("group").agg(
+        F.min(F.struct(F.col("first").isNull().alias("no_id"), "first", "key")).alias("least"))
+    worded = lambda name: F.when(F.col("n_shingles") > 0, F.col("least")[name])
     return whole.join(least, "group", "left").select(
-        "key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
+        "key", "n_shingles", worded("first").alias("component_id"), worded("key").alias("kept_key"))
 
 
 def text_key(text: str) -> Column:
@@ -314,7 +318,10 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     Texts without words all stay. Of repeated rows with that doc_id, and of
     components without any doc_id, one row stays.
     """
-    found = store(near_duplicates(docs, size, percent), "near-components").select("key", "component_id")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key("text").alias("key")).join(found, "key")
-    kept = rows.filter(F.col("component_id").isNull() | (F.col("component_id") == F.col("doc_id")))
-    return kept.select("row.*")
+    found = store(near_duplicates(docs, size, percent), "near-components")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key("text").alias("key"))
+    chosen = found.filter("key = kept_key").select("key", "component_id")
+    kept = (rows.join(chosen, "key").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select("key", "row").dropDuplicates(["key"]))
+    wordless = rows.join(found.filter("kept_key is null"), "key", "left_semi")
+    return kept.select("row.*").union(wordless.select("row.*"))

@@ -77,6 +77,15 @@ def test_repeated_rows_are_one_text(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 0), (3, 3), (3, 3), (7, 3)]
 
 
+def test_one_row_stays_of_repeated_rows_and_of_components_without_ids(spark):
+    long, other = (" ".join(f"{c}{k}" for k in range(40)) for c in "ab")
+    rows = [(3, long), (3, long), (3, f"{long} end"), (None, f"{long} too"), (None, other), (None, other), (None, f"{other} end"),
+            (5, " "), (5, " "), (None, None)]
+    kept = near.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    first = lambda text: (text or " ")[0]
+    assert sorted((first(r.text), r.doc_id or 0) for r in kept) == [(" ", 0), (" ", 5), (" ", 5), ("a", 3), ("b", 0)]
+
+
 def test_trie_finds_every_component():
     rnd = np.random.default_rng(4)
     base = rnd.integers(0, 400, 60)
