@@ -1,18 +1,23 @@
-"""A Katz back-off bigram model over a corpus, and the score of every text in it.
+"""A Katz back-off n-gram model over a corpus, and the score of every text in it.
 
-Seen pairs of words keep a Good-Turing discounted share of their context. What
-the discounts leave over goes to the words not seen after that context, in
-proportion to their own, likewise discounted, frequency:
+Seen n-grams keep a Good-Turing discounted share of their context h. What the
+discounts leave over goes to the words not seen after that context, in
+proportion to their probability after the context without its first word, h':
 
-    P(w | v) = d(c(vw)) c(vw) / c(v)   if vw was seen in training
-             = a(v) P(w)               otherwise
-    a(v) = (1 - sum of P(w | v) over seen w) / (1 - sum of P(w) over seen w)
+    P(w | h) = d(c(hw)) c(hw) / c(h)   if hw was seen in training
+             = a(h) P(w | h')          otherwise
+    a(h) = (1 - sum of P(w | h) over seen w) / (1 - sum of P(w | h') over seen w)
+
+The recursion ends at single words, whose frequencies are discounted likewise.
+An unseen context has a(h) = 1. Contexts begin at the start of their text, which
+counts as one word, so the first words of a text have shorter ones.
 
 No table fits one task, so counts are kept apart by hash. The corpus is stored
 as slices of word numbers. A slice asks each part of a count table once for all
-the words or pairs it has in it, with its own training counts, and is answered
-with the totals. A frequent word is thus one entry of each slice, however often
-it occurs, and never a group of rows in one task.
+the n-grams it has in it, with its own training counts, and is answered with
+the totals. A frequent word is thus one entry of each slice, however often it
+occurs, and never a group of rows in one task. Back-off weights are only worked
+out for contexts that occur in texts outside training: within it, all is seen.
 """
 
 from __future__ import annotations
@@ -40,10 +45,12 @@ _SLICE = 6 << 20
 _END = np.uint64(0x9E3779B97F4A7C15)
 
 _ARRAYS = "slice bigint, part int, name string, data binary"
+#: Arrays of a table for n-grams have the n added to their name.
 _TYPES = {"hash": np.uint64, "word": np.uint16, "word_high": np.uint16, "doc": np.int64, "known_id": np.bool_, "train": np.bool_, "ends": np.int64,
-          "asked": np.uint64, "count": np.uint32, "total": np.uint32, "owner": np.bool_, "kept": np.float64, "lower": np.float64,
-          "pair_asked": np.uint64, "pair_count": np.uint32, "pair_total": np.uint32, "pair_owner": np.bool_, "left": np.float64,
-          "seen": np.int64}
+          "asked": np.uint64, "count": np.uint32, "total": np.uint32, "owner": np.bool_, "wanted": np.bool_,
+          "kept": np.float64, "lower": np.float64, "needed": np.bool_, "left": np.float64, "seen": np.int64}
+#: These ascend, so the upper bytes of their steps are nearly all zero.
+_ASCENDING = ("hash", "asked")
 
 
 #: What a slice of the corpus is stored as.
@@ -51,11 +58,19 @@ _STORED = ("hash", "word", "word_high", "doc", "known_id", "train", "ends")
 
 
 def _packed(name: str, values: np.ndarray) -> bytes:
-    return zstandard.compress(values.astype(_TYPES[name]).tobytes(), 1)
+    kind = name.rstrip("0123456789")
+    values = values.astype(_TYPES[kind])
+    if kind in _ASCENDING:
+        values = np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(values.tobytes(), 1)
 
 
 def _unpacked(name: str, data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), _TYPES[name])
+    kind, data = name.rstrip("0123456789"), zstandard.decompress(data)
+    if kind in _ASCENDING:
+        steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)
+        return np.cumsum(steps, dtype=np.uint64)
+    return np.frombuffer(data, _TYPES[kind])
 
 
 def _rows(arrays: dict[str, np.ndarray], slice_id: int = 0, part: int = 0) -> list[tuple]:
@@ -74,7 +89,7 @@ def _arrays(named: Iterable[tuple[str, bytes]]) -> dict[str, np.ndarray]:
     out = {name: np.concatenate(parts) for name, parts in held.items()}
     # Few words have high numbers, so the upper halves compress well when kept apart.
     out["word"] = out["word"].astype(np.int64) | out.pop("word_high").astype(np.int64) << 16
-    return out | {name: out[name].astype(np.int64) for name in ("total", "pair_total") if name in out}
+    return out | {name: values.astype(np.int64) for name, values in out.items() if name.startswith("total")}
 
 
 def discounts(of_count: np.ndarray) -> np.ndarray:
@@ -99,15 +114,24 @@ def kept_count(c: np.ndarray, d: np.ndarray) -> np.ndarray:
     return np.where(c <= FEW, d[np.minimum(c, FEW)] * c, c - FEW * (1 - d[FEW]))
 
 
-def _pairs(s: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(context of each word, distinct pair hashes in order, pair of each word)."""
-    word = s["word"]
-    context = np.roll(word, 1)  # before a text's first word stands the end of another text
-    h = (s["hash"][context] ^ (s["hash"][context] >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + s["hash"][word]
-    h = (h ^ (h >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    h ^= h >> np.uint64(32)
-    distinct, pair = np.unique(h, return_inverse=True)
-    return context, distinct, pair
+def _grams(s: dict[str, np.ndarray], order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For n from 1 to ``order``: distinct n-gram hashes in order, and the n-gram that ends at each word.
+
+    The end of the text before is the first word of a text's first pair. Longer
+    n-grams don't reach further back: words without one have -1.
+    """
+    word, lengths = s["word"], np.diff(s["ends"], prepend=0)
+    place = np.arange(len(word)) - np.repeat(s["ends"] - lengths, lengths)
+    out, h = [(s["hash"], word)], s["hash"][word]
+    for n in range(2, order + 1):
+        h = np.roll(h, 1)
+        h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) + s["hash"][word]
+        h = (h ^ (h >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+        h ^= h >> np.uint64(32)
+        whole, gram = place >= n - 2, np.full(len(word), -1)
+        distinct, gram[whole] = np.unique(h[whole], return_inverse=True)
+        out.append((distinct, gram))
+    return out
 
 
 def _trained(s: dict[str, np.ndarray]) -> np.ndarray:
@@ -160,24 +184,27 @@ def _slices(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "data array<binary>").withColumn("slice", F.monotonically_increasing_id())
 
 
-def _totals(asked: DataFrame, prefix: str = "") -> tuple[DataFrame, np.ndarray]:
-    """Answer what slices ask of a count table: training totals, and which slice owns each entry.
+def _totals(asked: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
+    """Answer what slices ask of the count table of n-grams.
 
-    Also returns [entries, all counts, entries seen once, twice, ... FEW + 1 times].
+    Each entry gets its training total, whether the slice owns it (one does),
+    and whether any slice wants its back-off weight. Also returns [entries, all
+    counts, entries seen once, twice, ... FEW + 1 times].
     """
     def total(rows: pd.DataFrame) -> pd.DataFrame:
         part, ids = int(rows["part"].iloc[0]), sorted(set(rows["slice"]))
         by = {(r.slice, r.name): _unpacked(r.name, r.data) for r in rows.itertuples()}
-        hashes = np.concatenate([by[i, prefix + "asked"] for i in ids])
-        counts = np.concatenate([by[i, prefix + "count"] for i in ids])
+        hashes, counts, wanted = (np.concatenate([by[i, f"{name}{n}"] for i in ids]) for name in ("asked", "count", "wanted"))
         distinct, entry = np.unique(hashes, return_inverse=True)
         sums = np.bincount(entry, counts, len(distinct)).astype(np.int64)
         trained = np.flatnonzero(counts)
         owner = np.zeros(len(hashes), bool)
         owner[trained[np.unique(entry[trained], return_index=True)[1]]] = True
-        cut = np.cumsum([len(by[i, prefix + "asked"]) for i in ids])[:-1]
-        out = [row for i, t, o in zip(ids, np.split(sums[entry], cut), np.split(owner, cut), strict=True)
-               for row in _rows({prefix + "total": t, prefix + "owner": o}, i, part)]
+        wanted = np.bincount(entry[wanted], minlength=len(distinct)) > 0
+        cut = np.cumsum([len(by[i, f"asked{n}"]) for i in ids])[:-1]
+        answers = [np.split(values, cut) for values in (sums[entry], owner, wanted[entry])]
+        out = [row for i, t, o, w in zip(ids, *answers, strict=True)
+               for row in _rows({f"total{n}": t, f"owner{n}": o, f"wanted{n}": w}, i, part)]
         seen = np.bincount(np.minimum(sums, FEW + 2), minlength=FEW + 3)
         return _frame([*out, *_rows({"seen": np.array([(sums > 0).sum(), sums.sum(), *seen[1:FEW + 2]])}, -1, part)])
 
@@ -188,8 +215,8 @@ def _totals(asked: DataFrame, prefix: str = "") -> tuple[DataFrame, np.ndarray]:
     return answers.filter("slice >= 0"), sums
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
-    """Score texts by a model of those whose ``train`` is true.
+def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
+    """Score texts by a model of n-grams up to ``order`` words in those whose ``train`` is true.
 
     ``docs`` has doc_id, text and train. Returns doc_id, train, n_tokens,
     n_known, train_tokens, base_score (single words, one added to each count)
@@ -206,19 +233,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
     parts = max(1, math.ceil(size / 6 / ASKED))
     corpus = store(_slices(docs), "lm-slices")
 
-    def ask_words(s: dict[str, np.ndarray], i: int) -> list[tuple]:
-        count = np.bincount(s["word"][_trained(s)], minlength=len(s["hash"]))
-        return [row for k, at in _by_part(s["hash"], parts) for row in _rows({"asked": s["hash"][at], "count": count[at]}, i, k)]
-
-    def ask_pairs(s: dict[str, np.ndarray], i: int) -> list[tuple]:
-        _, distinct, pair = _pairs(s)
-        count = np.bincount(pair[_trained(s)], minlength=len(distinct))
-        return [row for k, at in _by_part(distinct, parts)
-                for row in _rows({"pair_asked": distinct[at], "pair_count": count[at]}, i, k)]
-
-    words, (types, tokens, *of_count) = _totals(_ask(corpus, ask_words))
-    pairs, (_, _, *of_pairs) = _totals(_ask(corpus, ask_pairs), "pair_")
-    d1, d2 = discounts(np.array([0, *of_count])), discounts(np.array([0, *of_pairs]))
+    def ask(n: int) -> Callable[[dict[str, np.ndarray], int], list[tuple]]:
+        def question(s: dict[str, np.ndarray], i: int) -> list[tuple]:
+            grams, trained = _grams(s, min(n + 1, order)), _trained(s)
+            distinct, gram = grams[n - 1]
+            count = np.bincount(gram[trained & (gram >= 0)], minlength=len(distinct))
+            wanted = np.zeros(len(distinct), bool)
+            if n < order:
+                wanted[np.roll(gram, 1)[~trained & (grams[n][1] >= 0)]] = True
+            return [row for k, at in _by_part(distinct, parts)
+                    for row in _rows({f"asked{n}": distinct[at], f"count{n}": count[at], f"wanted{n}": wanted[at]}, i, k)]
+        return question
+
+    tables, seen = zip(*[_totals(_ask(corpus, ask(n)), n) for n in range(1, order + 1)], strict=True)
+    types, tokens, *of_count = seen[0]
+    d = [discounts(np.array([0, *of])) for _, _, *of in seen]
+    d1 = d[0]
     few = np.arange(FEW + 1)
     once = np.array([0, *of_count[:FEW]])
     lost = (once * few * (1 - d1)).sum() + (types - once.sum()) * FEW * (1 - d1[FEW])
@@ -228,36 +258,73 @@ def score_texts(docs: DataFrame) -> DataFrame:
         """P(w), from a word's count in training."""
         return np.where(total > 0, kept_count(total, d1) / max(tokens, 1), unknown)
 
+    def shares(s: dict[str, np.ndarray], grams: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+        """For each n, P(w | h) of each word whose n-gram hw was seen in training, and 0 for others."""
+        out = [word_share(s["total1"][s["word"]])]
+        for n in range(2, order + 1):
+            gram, context = grams[n - 1][1], np.roll(grams[n - 2][1], 1)
+            total = np.where(gram >= 0, s[f"total{n}"][gram], 0) if len(grams[n - 1][0]) else np.zeros(len(gram), np.int64)
+            out.append(np.where(total > 0, kept_count(total, d[n - 1]) / np.maximum(s[f"total{n - 1}"][context], 1), 0.0))
+        return out
+
+    def needed(s: dict[str, np.ndarray], grams: list[tuple[np.ndarray, np.ndarray]], share: list[np.ndarray], n: int) -> np.ndarray:
+        """Which seen contexts of n-grams have an unseen word after them here."""
+        out = np.zeros(len(grams[n - 2][0]), bool)
+        out[np.roll(grams[n - 2][1], 1)[(grams[n - 1][1] >= 0) & (share[n - 1] == 0)]] = True
+        return out & (s[f"total{n - 1}"] > 0)
+
     def ask_left(s: dict[str, np.ndarray], i: int) -> list[tuple]:
-        context, distinct, pair = _pairs(s)
-        at = np.empty(len(distinct), np.int64)
-        at[pair] = np.arange(len(pair))  # one place where each pair occurs
-        at = at[s["pair_owner"]]  # every pair counts in one slice only
-        v, w, n = context[at], s["word"][at], len(s["hash"])
-        kept = np.bincount(v, kept_count(s["pair_total"][s["pair_owner"]], d2) / s["total"][v], n)
-        lower = np.bincount(v, word_share(s["total"][w]), n)
-        return [row for k, part in _by_part(s["hash"], parts)
-                for row in _rows({"asked": s["hash"][part], "kept": kept[part], "lower": lower[part]}, i, k)]
+        grams, out = _grams(s, order), []
+        share = shares(s, grams)
+        for n in range(2, order + 1):
+            (contexts, before), (distinct, gram) = grams[n - 2:n]
+            if not len(distinct):
+                continue
+            at = np.empty(len(distinct), np.int64)
+            whole = np.flatnonzero(gram >= 0)
+            at[gram[whole]] = whole  # one place where each n-gram occurs
+            at = at[s[f"owner{n}"]]  # every n-gram counts in one slice only
+            context = np.roll(before, 1)[at]
+            kept, lower = (np.bincount(context, share[k][at], len(contexts)) for k in (n - 1, n - 2))
+            need = needed(s, grams, share, n)
+            told = np.flatnonzero(need | (kept > 0) & s[f"wanted{n - 1}"])
+            out += [row for k, part in _by_part(contexts[told], parts) for row in _rows(
+                {f"asked{n}": contexts[told[part]], f"kept{n}": kept[told[part]], f"lower{n}": lower[told[part]],
+                 f"needed{n}": need[told[part]]}, i, k)]
+        return out
 
     def left(rows: pd.DataFrame) -> pd.DataFrame:
-        """The back-off weight a(v) of each context, for every slice that asked."""
-        part, ids = int(rows["part"].iloc[0]), sorted(set(rows["slice"]))
-        by = {(r.slice, r.name): _unpacked(r.name, r.data) for r in rows.itertuples()}
-        join = lambda name: np.concatenate([by[i, name] for i in ids])
-        distinct, entry = np.unique(join("asked"), return_inverse=True)
-        kept, lower = (np.bincount(entry, join(name), len(distinct)) for name in ("kept", "lower"))
-        weight = (np.maximum(1 - kept, 1e-12) / np.maximum(1 - lower, 1e-12))[entry]
-        cut = np.cumsum([len(by[i, "asked"]) for i in ids])[:-1]
-        return _frame([row for i, w in zip(ids, np.split(weight, cut), strict=True) for row in _rows({"left": w}, i, part)])
+        """The back-off weight a(h) of each context, for every slice that needs it."""
+        part, out = int(rows["part"].iloc[0]), []
+        by = {(r.slice, r.name): r.data for r in rows.itertuples()}
+        for n in range(2, order + 1):
+            ids = sorted(i for i, name in by if name == f"asked{n}")
+            if not ids:
+                continue
+            asked, kept, lower, need = ([_unpacked(name, by[i, f"{name}{n}"]) for i in ids] for name in ("asked", "kept", "lower", "needed"))
+            distinct, entry = np.unique(np.concatenate(asked), return_inverse=True)
+            kept, lower = (np.bincount(entry, np.concatenate(x), len(distinct)) for x in (kept, lower))
+            weight = (np.maximum(1 - kept, 1e-12) / np.maximum(1 - lower, 1e-12))[entry]
+            for i, w, mine in zip(ids, np.split(weight, np.cumsum([len(x) for x in asked])[:-1]), need, strict=True):
+                out += _rows({f"left{n}": w[mine]}, i, part)
+        return _frame(out)
 
     stored = F.explode(F.arrays_zip(F.array(*map(F.lit, _STORED)).alias("name"), "data")).alias("x")
-    known = corpus.select("slice", F.lit(0).alias("part"), stored).select("slice", "part", "x.*").unionByName(words).unionByName(pairs)
+    known = corpus.select("slice", F.lit(0).alias("part"), stored).select("slice", "part", "x.*")
+    for table in tables:
+        known = known.unionByName(table)
     weights = store(_per_slice(known, ask_left).groupBy("part").applyInPandas(left, _ARRAYS), "lm-weights")
 
     def score(s: dict[str, np.ndarray], _: int) -> list[tuple]:
-        context, _, pair = _pairs(s)
-        c, both, v = s["total"][s["word"]], s["pair_total"][pair], s["total"][context]
-        p = np.where(both > 0, kept_count(both, d2) / np.maximum(v, 1), s["left"][context] * word_share(c))
+        grams, c = _grams(s, order), s["total1"][s["word"]]
+        share = shares(s, grams)
+        p = share[0]
+        for n in range(2, order + 1):
+            weight, need = np.ones(len(grams[n - 2][0])), needed(s, grams, share, n)
+            if need.any():
+                weight[need] = s[f"left{n}"]
+            backed = np.where(grams[n - 1][1] >= 0, weight[np.roll(grams[n - 2][1], 1)], 1.0) * p
+            p = np.where(share[n - 1] > 0, share[n - 1], backed)
         base = np.log10((c + 1) / (tokens + types + 1))
         starts = np.append(0, s["ends"][:-1])
         sums = [np.add.reduceat(x, starts) for x in ((c > 0).astype(np.int64), base, np.log10(p))]
@@ -270,7 +337,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
 
 def document_scores(spark, tables_dir: str) -> DataFrame:
-    """The score of every document by a model of six sevenths of the ids."""
+    """The score of every document by a three-word model of six sevenths of the ids."""
     docs = read_table(spark, tables_dir, "documents")
     scored = score_texts(docs.select("doc_id", "text", (id_remainder(7) != 2).alias("train")))
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
