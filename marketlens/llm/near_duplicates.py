@@ -23,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ from marketlens.operators.graph import component_labels
 #: N-gram rows that one task counts (about 100 MB), and that one trie may hold.
 COUNTED, IN_TRIE = 2_000_000, 400_000
 _SLICE = 4 << 20
+#: What a slice tells a counting task.
+_MESSAGE = {"part": pa.int32(), "slice": pa.int64()} | dict.fromkeys(
+    ("keys", "low", "high", "alone", "owner", "all_keys", "n", "known"), pa.binary())
 #: Sets whose ids are broadcast to pick them from the documents (about 32 MB).
 BROADCAST_SETS = 1_000_000
 
@@ -65,48 +69,63 @@ def _count_shared(docs: DataFrame, size: int) -> DataFrame:
     and how many of these occur in another row too.
 
     Each slice of documents sends a counting task one packed message: its
-    n-grams in order, as 32 bits within the task's part of the hash space, and
-    whose they are. N-grams that collide there only seem to be shared.
+    distinct n-grams in order, as 32 bits within the task's part of the hash
+    space, and whose they are. An n-gram that several rows of the slice have is
+    known to be shared, so it has no owner and only tells other slices: however
+    common it is, it is one entry of each slice. N-grams that collide in their
+    32 bits only seem to be shared.
     """
     total = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
     parts = max(1, math.ceil(total / 6 / COUNTED))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=_SLICE):
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(slices(batches, most=_SLICE)):
             row, h = ngrams(batch["text"], size)
+            key = batch["key"].to_numpy()
+            start = np.flatnonzero(np.append(True, h[1:] != h[:-1])[:len(h)])
+            held = np.diff(np.append(start, len(h)))
+            n = np.bincount(row, minlength=len(key))
+            known = np.bincount(row[np.repeat(held > 1, held)], minlength=len(key))
+            # What the slice knows by itself goes along with its first message.
+            worded = np.flatnonzero(n)
+            local = [key[worded], n[worded].astype(np.uint32), known[worded].astype(np.uint32)]
+            row, h, alone = row[start], h[start], held == 1
             part = (h >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # ascending, as h is
             ends = np.searchsorted(part, np.arange(parts + 1).astype(np.uint64))
-            key = batch["key"].to_numpy()
             cells = ((h * np.uint64(parts)) >> np.uint64(32)).astype(np.uint32)
-            out = {"part": [], "slice": [], "keys": [], "low": [], "high": [], "owner": []}
+            out = {name: [] for name in _MESSAGE}
             for k in np.flatnonzero(np.diff(ends)):
                 mine = slice(ends[k], ends[k + 1])
-                present, owner = np.unique(row[mine], return_inverse=True)
+                present, owner = np.unique(row[mine][alone[mine]], return_inverse=True)
                 steps = np.diff(cells[mine], prepend=np.uint32(0))
                 # Steps are small, so their upper halves compress to nearly nothing.
                 packed = (key[present], (steps & np.uint32(0xFFFF)).astype(np.uint16), (steps >> np.uint32(16)).astype(np.uint16),
-                          owner.astype(np.uint16 if len(present) <= 65536 else np.uint32))
+                          np.packbits(alone[mine]), owner.astype(np.uint16 if len(present) <= 65536 else np.uint32), *local)
+                local = [values[:0] for values in local]
                 out["part"].append(int(k))
-                out["slice"].append(int(key.sum()))  # only says where the answers meet
-                for name, values in zip(("keys", "low", "high", "owner"), packed, strict=True):
+                out["slice"].append(task << 32 | number)  # only says where the answers meet
+                for name, values in zip(list(_MESSAGE)[2:], packed, strict=True):
                     out[name].append(values.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(v, {"part": pa.int32(), "slice": pa.int64()}.get(c, pa.binary())) for c, v in out.items()], list(out))
+            yield pa.RecordBatch.from_arrays([pa.array(v, _MESSAGE[c]) for c, v in out.items()], list(out))
 
     def count(messages: pd.DataFrame) -> pd.DataFrame:
-        cells, owners, keys, base = [], [], [], [0]
+        cells, single, owners, base = [], [], [], [0]
         for m in messages.itertuples():
             low, high = np.frombuffer(m.low, np.uint16), np.frombuffer(m.high, np.uint16)
             cells.append(np.cumsum(low.astype(np.uint32) | high.astype(np.uint32) << np.uint32(16), dtype=np.uint32))
-            owners.append(np.frombuffer(m.owner, np.uint16 if len(m.owner) == 2 * len(low) else np.uint32) + np.int64(base[-1]))
+            single.append(np.unpackbits(np.frombuffer(m.alone, np.uint8), count=len(low)).astype(bool))
+            owners.append(np.frombuffer(m.owner, np.uint16 if len(m.keys) <= 8 * 65536 else np.uint32) + np.int64(base[-1]))
             base.append(base[-1] + len(m.keys) // 8)
-        cell, owner = np.concatenate(cells), np.concatenate(owners)
+        cell = np.concatenate(cells)
         order = np.argsort(cell, kind="stable")
         same = np.diff(cell[order]) == 0
         again = np.zeros(len(cell), bool)
         again[order] = np.append(same, False) | np.append(False, same)
-        n, shared = (np.bincount(o, minlength=base[-1]).astype(np.uint32) for o in (owner, owner[again]))
-        pack = lambda values: [values[a:b].tobytes() for a, b in zip(base, base[1:])]
-        return pd.DataFrame({"slice": messages["slice"], "keys": messages["keys"], "n": pack(n), "shared": pack(shared)})
+        shared = np.bincount(np.concatenate(owners)[again[np.concatenate(single)]], minlength=base[-1]).astype(np.uint32)
+        rows = [(m.slice, m.all_keys + m.keys, m.n + bytes(4 * (b - a)), m.known + shared[a:b].tobytes())
+                for m, a, b in zip(messages.itertuples(), base, base[1:])]
+        return pd.DataFrame(rows, columns=["slice", "keys", "n", "shared"])
 
     def add_up(answers: pd.DataFrame) -> pd.DataFrame:
         join = lambda name, kind: np.frombuffer(b"".join(answers[name]), kind)
@@ -115,7 +134,7 @@ def _count_shared(docs: DataFrame, size: int) -> DataFrame:
         return pd.DataFrame({"key": key, "n": n, "shared": shared})
 
     messages = docs.select("key", "text").mapInArrow(
-        send, "part int, slice bigint, keys binary, low binary, high binary, owner binary")
+        send, "part int, slice bigint, " + ", ".join(f"{name} binary" for name in list(_MESSAGE)[2:]))
     answers = messages.groupBy("part").applyInPandas(count, "slice bigint, keys binary, n binary, shared binary")
     counts = answers.groupBy("slice").applyInPandas(add_up, "key bigint, n bigint, shared bigint")
     return counts.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "shared")])

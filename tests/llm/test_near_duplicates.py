@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import near_duplicates as near
 
@@ -86,6 +87,24 @@ def test_one_row_stays_of_repeated_rows_and_of_components_without_ids(spark):
     assert sorted((first(r.text), r.doc_id or 0) for r in kept) == [(" ", 0), (" ", 5), (" ", 5), ("a", 3), ("b", 0)]
 
 
+def test_a_common_ngram_is_one_entry_of_each_slice(spark, monkeypatch):
+    copies = " ".join(f"w{k}" for k in range(30))
+    rows = [(k, copies) for k in range(400)] + [(400, f"{copies} end"), (401, "of its own"), (402, "")]
+    docs = spark.createDataFrame(rows, "key bigint, text string").coalesce(1)
+    sent = []
+    grouped = type(docs).groupBy
+
+    def watch(df, *cols):
+        if cols == ("part",):
+            sent.append(df.agg(F.sum(F.octet_length("low") / 2)).first()[0])
+        return grouped(df, *cols)
+
+    monkeypatch.setattr(type(docs), "groupBy", watch)
+    got = {r.key: (r.n, r.shared) for r in near._count_shared(docs, 5).collect()}
+    assert got == {k: (26, 26) for k in range(400)} | {400: (27, 26), 401: (1, 0)}
+    assert sent == [28]  # distinct n-grams, not those of every row
+
+
 def test_trie_finds_every_component():
     rnd = np.random.default_rng(4)
     base = rnd.integers(0, 400, 60)
