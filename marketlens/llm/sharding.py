@@ -26,8 +26,9 @@ SHARDS = 40
 #: Sampled records per range; the sizes of ranges then differ by about an eighth.
 SAMPLES_PER_RANGE = 64
 ROWS_PER_RANGE = 1_000_000
-#: A group stays in one shard unless it is larger than this part of a shard.
-WHOLE_GROUP = 0.01
+#: A group stays in one shard unless it is larger than this part of a shard,
+#: which is also what whole groups may add to or take from a shard's size.
+WHOLE_GROUP = 0.05
 _LOWEST = -(2 ** 63)
 
 
@@ -66,9 +67,9 @@ def sampled_splitters(keys: DataFrame, total: int, ranges: int) -> list[tuple[in
 def shard_by_size(records: DataFrame, shards: int, size: Column, group: Column, tie: Column) -> DataFrame:
     """Add ``shard`` (0 to shards - 1) and ``slot`` (from 0, without gaps in a shard).
 
-    ``size`` is a whole number above 0; shards differ by little more than the
-    largest record. Records that are equal in ``group`` share a shard unless
-    together they exceed WHOLE_GROUP of it. ``tie`` tells the records of a
+    ``size`` is a whole number above 0; shards are off their mean by at most
+    WHOLE_GROUP of it, or by little more than the largest record. Records that
+    are equal in ``group`` share a shard unless together they exceed that part. ``tie`` tells the records of a
     group apart. Nulls in either are a value like any other; repeated rows all
     stay; an empty input gives an empty result. Columns of the input named
     shard or slot are replaced.

@@ -53,6 +53,14 @@ def test_small_groups_stay_whole_in_large_shards(spark):
     assert len(counts) == 3 and max(counts) - min(counts) <= 8
 
 
+def test_groups_of_a_few_hundredths_of_a_shard_stay_whole(spark):
+    df = spark.range(20_000).select("id", (F.col("id") % 132).alias("text"))  # each 3 % of a shard
+    out = sharding.shard_by_size(df, 4, F.lit(10), F.col("text"), F.col("id"))
+    assert out.groupBy("text").agg(F.countDistinct("shard").alias("n")).filter("n > 1").count() == 0
+    counts = [r["count"] for r in out.groupBy("shard").count().collect()]
+    assert len(counts) == 4 and all(abs(n - 5000) <= 250 for n in counts)
+
+
 def test_sharding_an_empty_table(spark):
     df = spark.createDataFrame([], DOCS)
     assert sharding.shard_by_size(df, 4, F.lit(1), F.col("text"), F.col("doc_id")).count() == 0
