@@ -21,11 +21,12 @@ from marketlens.operators import (approx, constraints, dedup, graph, mart as mar
 from marketlens.operators.cleaning import (backfill_categories, clean_categories,
                                            ensure_unknown_category, fill_blank_categories)
 from marketlens.operators.ids import assign_geolocation_ids as number_geolocation
+from marketlens.operators.quarantine import Routed
 from marketlens.sources import catalog, export
 from marketlens.sources.parallel import run_all, write_parquet_all
 from marketlens.sources.tables import Tables, read_table, read_tables
 from marketlens.sources.views import VIEWS
-from marketlens.session import output_dir, path_exists
+from marketlens.session import output_dir, path_exists, run_dir
 
 
 def dataset_tag(tables_dir: str) -> str:
@@ -537,8 +538,9 @@ def warehouse_full_load(spark: SparkSession, tables_dir: str,
 
     Every constraint is evaluated before any write. If one fails, a
     ``ConstraintViolation`` listing every rule's count is raised and the
-    previous publication is left as it was.
+    previous publication is left as it was, completed if it was stopped half-way.
     """
+    catalog.complete_switch(spark, database)
     t = validated_tables(spark, tables_dir)
     constraints.require_valid(t)
     frames = {name: t.get(name) for name in SCHEMAS}
@@ -548,6 +550,23 @@ def warehouse_full_load(spark: SparkSession, tables_dir: str,
     return _counts_frame(spark, rows, "name", "row_count")
 
 
+def warehouse_quarantine_load(spark: SparkSession, tables_dir: str, database: str = "marketplace") -> DataFrame:
+    """Publish what is valid in dirty extracts, and keep the rest with the reasons.
+
+    Rows that break a constraint, or belong to a row that does, go to the table
+    ``quarantine_<table>`` of the database with their ``broken_rules``. All other
+    rows are published with the four views, as by ``warehouse_full_load``. Returns
+    how many rows of each table came in, repeated others, and went either way.
+    """
+    catalog.complete_switch(spark, database)
+    routed = Routed(validated_tables(spark, tables_dir), run_dir(spark, "quarantine", dataset_tag(tables_dir)))
+    frames = {name: routed.accepted(name) for name in SCHEMAS}
+    catalog.publish_tables(spark, frames | {f"quarantine_{name}": routed.rejected(name) for name in SCHEMAS}, database, VIEWS)
+    counts = run_all({name: routed.counts(name).first for name in SCHEMAS})
+    return spark.createDataFrame([(name, *counts[name]) for name in SCHEMAS], "table_name string, rows_in bigint, "
+                                 "repeats_removed bigint, rows_quarantined bigint, rows_published bigint")
+
+
 def dedup_by_primary_key(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Write one de-duplicated table per keyed table; report rows and conflicts."""
