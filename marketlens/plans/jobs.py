@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.schemas import CURRENCY, PRIMARY_KEYS, SCHEMAS
-from marketlens.operators import (approx, constraints, dedup, graph, mart as mart_ops, model,
-                                  quality, reports, slices, views)
+from marketlens.operators import (approx, baskets, constraints, dedup, delivery_model, finance, geography,
+                                  graph, mart as mart_ops, model, quality, reports, review_text, scores,
+                                  slices, views)
 from marketlens.operators.cleaning import (backfill_categories, clean_categories,
                                            ensure_unknown_category, fill_blank_categories)
 from marketlens.operators.ids import assign_geolocation_ids as number_geolocation
@@ -579,6 +580,56 @@ def dedup_by_primary_key(spark: SparkSession, tables_dir: str,
     return reduce(DataFrame.unionByName, frames)
 
 
+# Customers, products, places and payments ------------------------------------------------
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scores.customer_rfm_scores(views.customer_metrics(_tables(spark, tables_dir)))
+
+
+def seller_delivery_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return scores.seller_delivery_scorecard(views.order_items_enriched(t), views.order_summary(t))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(views.order_items_enriched(_tables(spark, tables_dir)))
+
+
+def review_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review_text.review_words(read_table(spark, tables_dir, "order_reviews"))
+
+
+def delivery_time_forecast(spark: SparkSession, tables_dir: str, test_months: int = 3) -> DataFrame:
+    return delivery_model.delivery_time_forecast(_tables(spark, tables_dir), test_months)
+
+
+def geolocation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geography.geolocation_coverage(_tables(spark, tables_dir))
+
+
+def shipping_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return geography.shipping_lanes(t, views.order_items_enriched(t))
+
+
+def order_payment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return finance.order_payment_audit(_tables(spark, tables_dir))
+
+
+def payment_installments_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return finance.payment_installments_by_category(t, views.order_items_enriched(t))
+
+
+def freight_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return finance.freight_share_by_state(views.order_items_enriched(_tables(spark, tables_dir)))
+
+
+def late_delivery_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return finance.late_delivery_causes(t, views.order_summary(t))
+
+
 # Scale-out estimates, graph and model -----------------------------------------------------
 
 def approx_customers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,10 +40,15 @@ def _job(name):
     raise LookupError(name)
 
 
+def _comparable(row):
+    """A row whose floating-point values don't depend on the order in which they were added up."""
+    return tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in row)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_matches_expected_sql(spark, data_dir, name):
     for folder in _folders(data_dir):
         df = _job(name)(spark, folder)
-        got = Counter(tuple(r) for r in df.collect())
-        want = Counter(_duckdb_rows(folder, QUERIES[name]))
+        got = Counter(map(_comparable, df.collect()))
+        want = Counter(map(_comparable, _duckdb_rows(folder, QUERIES[name])))
         assert got == want, (folder, name, list((got - want).items())[:3], list((want - got).items())[:3])

@@ -9,6 +9,18 @@ from marketlens.streaming import jobs as streams
 
 # Published output schema of each job: column names and Spark types, in order.
 SCHEMAS = {
+    "customer_rfm_scores": "customer_unique_id string, recency_days int, order_count bigint, customer_lifetime_value decimal(22,2), recency_score int, frequency_score int, value_score int",
+    "delivery_time_forecast": "order_id string, delivery_days bigint, predicted_days double",
+    "freight_share_by_state": "customer_state string, orders bigint, revenue decimal(22,2), freight_value decimal(22,2), freight_share decimal(12,4)",
+    "geolocation_coverage": "zip_prefix int, customers bigint, sellers bigint, points_inside bigint, points_outside bigint",
+    "late_delivery_causes": "order_month date, responsible string, late_orders bigint, average_days_late decimal(12,2), average_review_score decimal(12,2)",
+    "order_payment_audit": "order_id string, order_status string, order_total decimal(22,2), paid decimal(22,2), difference decimal(23,2), finding string",
+    "payment_installments_by_category": "category_name string, orders bigint, payment_rows bigint, average_installments decimal(12,2), credit_card_share decimal(12,4)",
+    "products_bought_together": "product_a string, product_b string, orders_together bigint, orders_a bigint, orders_b bigint, lift double",
+    "review_words": "word string, reviews bigint, negative_reviews bigint, negative_rate decimal(12,4)",
+    "seller_delivery_scorecard": "seller_id string, delivered_orders bigint, delayed_orders bigint, delayed_rate decimal(12,4), average_review_score decimal(12,2), service_rank int",
+    "shipping_lanes": "seller_state string, customer_state string, items bigint, located_items bigint, average_distance_km double, average_freight decimal(12,2), average_delivery_days decimal(12,2)",
+    "warehouse_quarantine_load": "table_name string, rows_in bigint, repeats_removed bigint, rows_quarantined bigint, rows_published bigint",
     "approx_customers_by_state": "customer_state string, revenue decimal(22,2), customers_estimate double, orders_estimate double",
     "approx_monthly_customers": "order_month date, revenue decimal(22,2), customers_estimate double, orders_estimate double",
     "assign_geolocation_ids": "geolocation_id bigint, geolocation_zip_code_prefix int, geolocation_lat decimal(10,7), geolocation_lng decimal(10,7), geolocation_city string, geolocation_state string",
