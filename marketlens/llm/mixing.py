@@ -69,11 +69,12 @@ def repetitions(docs: DataFrame, size: Column, share: float = SHARE, most: float
     rates = rates.select(F.col("source").alias("of"), F.struct("source_size", "target").alias("mix"))
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    rate = F.coalesce(F.col("mix.target") / F.nullif(F.col("mix.source_size"), F.lit(0)), F.lit(0.0))
-    draw = F.pmod(F.xxhash64(*[c for c in docs.columns], F.lit("mix")), F.lit(2 ** 52)) / F.lit(2.0 ** 52)
+    found = rates["mix"]  # not by name, which the input may have too
+    rate = F.coalesce(found["target"] / F.nullif(found["source_size"], F.lit(0)), F.lit(0.0))
+    draw = F.pmod(F.xxhash64(*[docs[c] for c in docs.columns], F.lit("mix")), F.lit(2 ** 52)) / F.lit(2.0 ** 52)
     joined = docs.join(rates, docs["source"].eqNullSafe(rates["of"]), "left")
     kept = [docs[c] for c in docs.columns if c not in ("source_size", "target", "copies")]
-    return joined.select(*kept, F.col("mix.source_size").alias("source_size"), F.col("mix.target").alias("target"),
+    return joined.select(*kept, found["source_size"].alias("source_size"), found["target"].alias("target"),
                          (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int").alias("copies"))
 
 

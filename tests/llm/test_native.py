@@ -130,3 +130,10 @@ def test_formatted_examples_give_back_every_turn(spark):
     spoken = "".join(f"{r}\n{t}\n" for r, t in TALKS[1])
     assert digest.turns_sha256 == hashlib.sha256(spoken.encode()).hexdigest()
     assert chat.conversation_digests(df.limit(0)).count() == 0
+
+
+def test_rates_leave_columns_with_clashing_names_alone(spark):
+    rows = [(k, "ab"[k % 2], 3, f"m{k}", f"o{k}") for k in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, words int, mix string, of string")
+    got = mixing.repetitions(docs, F.col("words")).collect()
+    assert sorted((r.doc_id, r.mix, r.of, r.source_size) for r in got) == [(k, f"m{k}", f"o{k}", 15) for k in range(10)]
