@@ -49,9 +49,10 @@ _ARRAYS = "slice bigint, part int, name string, data binary"
 _TYPES = {"hash": np.uint64, "word": np.uint16, "word_high": np.uint16, "doc": np.int64, "known_id": np.bool_, "train": np.bool_, "ends": np.int64,
           "asked": np.uint64, "count": np.uint32, "total": np.uint32, "owner": np.bool_, "wanted": np.bool_,
           "kept": np.float64, "lower": np.float64, "needed": np.bool_, "left": np.float64, "seen": np.int64}
-#: These ascend, so the upper bytes of their steps are nearly all zero.
+#: These ascend, so only their steps are kept.
 _ASCENDING = ("hash", "asked")
-
+#: The upper bytes of these are nearly all zero, so they compress well when kept apart.
+_BY_BYTE = (*_ASCENDING, "count", "total")
 
 #: What a slice of the corpus is stored as.
 _STORED = ("hash", "word", "word_high", "doc", "known_id", "train", "ends")
@@ -61,16 +62,19 @@ def _packed(name: str, values: np.ndarray) -> bytes:
     kind = name.rstrip("0123456789")
     values = values.astype(_TYPES[kind])
     if kind in _ASCENDING:
-        values = np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+        values = np.diff(values, prepend=np.uint64(0))
+    if kind in _BY_BYTE:
+        values = values.view(np.uint8).reshape(-1, values.itemsize).T
     return zstandard.compress(values.tobytes(), 1)
 
 
 def _unpacked(name: str, data: bytes) -> np.ndarray:
     kind, data = name.rstrip("0123456789"), zstandard.decompress(data)
-    if kind in _ASCENDING:
-        steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64)
-        return np.cumsum(steps, dtype=np.uint64)
-    return np.frombuffer(data, _TYPES[kind])
+    if kind in _BY_BYTE:
+        size = np.dtype(_TYPES[kind]).itemsize
+        data = np.frombuffer(data, np.uint8).reshape(size, -1).T.tobytes()
+    values = np.frombuffer(data, _TYPES[kind])
+    return np.cumsum(values, dtype=np.uint64) if kind in _ASCENDING else values
 
 
 def _rows(arrays: dict[str, np.ndarray], slice_id: int = 0, part: int = 0) -> list[tuple]:
@@ -209,9 +213,16 @@ def _totals(asked: DataFrame, n: int) -> tuple[DataFrame, np.ndarray]:
         return _frame([*out, *_rows({"seen": np.array([(sums > 0).sum(), sums.sum(), *seen[1:FEW + 2]])}, -1, part)])
 
     answers = store(asked.groupBy("part").applyInPandas(total, _ARRAYS), "lm-totals")
+
+    def numbers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for data in frame["data"]:
+                yield pd.DataFrame({"place": np.arange(FEW + 3), "n": _unpacked("seen", data)})
+
     sums = np.zeros(FEW + 3, np.int64)
-    for row in answers.filter("slice = -1").select("data").toLocalIterator():  # a few numbers per part
-        sums += _unpacked("seen", row.data)
+    for row in (answers.filter("slice = -1").select("data").mapInPandas(numbers, "place int, n bigint")
+                .groupBy("place").agg(F.sum("n").alias("n")).collect()):  # FEW + 3 rows
+        sums[row.place] = row.n
     return answers.filter("slice >= 0"), sums
 
 
@@ -258,80 +269,92 @@ def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
         """P(w), from a word's count in training."""
         return np.where(total > 0, kept_count(total, d1) / max(tokens, 1), unknown)
 
-    def shares(s: dict[str, np.ndarray], grams: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-        """For each n, P(w | h) of each word whose n-gram hw was seen in training, and 0 for others."""
-        out = [word_share(s["total1"][s["word"]])]
-        for n in range(2, order + 1):
-            gram, context = grams[n - 1][1], np.roll(grams[n - 2][1], 1)
-            total = np.where(gram >= 0, s[f"total{n}"][gram], 0) if len(grams[n - 1][0]) else np.zeros(len(gram), np.int64)
-            out.append(np.where(total > 0, kept_count(total, d[n - 1]) / np.maximum(s[f"total{n - 1}"][context], 1), 0.0))
-        return out
+    def shares(s: dict[str, np.ndarray], grams: list[tuple[np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+        """P(w | h) of each word whose n-gram hw was seen in training, and 0 for others."""
+        if n == 1:
+            return word_share(s["total1"][s["word"]])
+        (distinct, gram), context = grams[n - 1], np.roll(grams[n - 2][1], 1)
+        total = np.where(gram >= 0, s[f"total{n}"][gram], 0) if len(distinct) else np.zeros(len(gram), np.int64)
+        return np.where(total > 0, kept_count(total, d[n - 1]) / np.maximum(s[f"total{n - 1}"][context], 1), 0.0)
 
-    def needed(s: dict[str, np.ndarray], grams: list[tuple[np.ndarray, np.ndarray]], share: list[np.ndarray], n: int) -> np.ndarray:
+    def needed(s: dict[str, np.ndarray], grams: list[tuple[np.ndarray, np.ndarray]], share: np.ndarray, n: int) -> np.ndarray:
         """Which seen contexts of n-grams have an unseen word after them here."""
         out = np.zeros(len(grams[n - 2][0]), bool)
-        out[np.roll(grams[n - 2][1], 1)[(grams[n - 1][1] >= 0) & (share[n - 1] == 0)]] = True
+        out[np.roll(grams[n - 2][1], 1)[(grams[n - 1][1] >= 0) & (share == 0)]] = True
         return out & (s[f"total{n - 1}"] > 0)
 
-    def ask_left(s: dict[str, np.ndarray], i: int) -> list[tuple]:
-        grams, out = _grams(s, order), []
-        share = shares(s, grams)
-        for n in range(2, order + 1):
-            (contexts, before), (distinct, gram) = grams[n - 2:n]
+    def ask_left(n: int) -> Callable[[dict[str, np.ndarray], int], list[tuple]]:
+        def question(s: dict[str, np.ndarray], i: int) -> list[tuple]:
+            grams = _grams(s, n)
+            (contexts, before), (distinct, gram) = grams[n - 2:]
             if not len(distinct):
-                continue
+                return []
+            share, shorter = shares(s, grams, n), shares(s, grams, n - 1)
             at = np.empty(len(distinct), np.int64)
             whole = np.flatnonzero(gram >= 0)
             at[gram[whole]] = whole  # one place where each n-gram occurs
             at = at[s[f"owner{n}"]]  # every n-gram counts in one slice only
             context = np.roll(before, 1)[at]
-            kept, lower = (np.bincount(context, share[k][at], len(contexts)) for k in (n - 1, n - 2))
+            kept, lower = (np.bincount(context, x[at], len(contexts)) for x in (share, shorter))
             need = needed(s, grams, share, n)
             told = np.flatnonzero(need | (kept > 0) & s[f"wanted{n - 1}"])
-            out += [row for k, part in _by_part(contexts[told], parts) for row in _rows(
+            return [row for k, part in _by_part(contexts[told], parts) for row in _rows(
                 {f"asked{n}": contexts[told[part]], f"kept{n}": kept[told[part]], f"lower{n}": lower[told[part]],
                  f"needed{n}": need[told[part]]}, i, k)]
-        return out
+        return question
 
-    def left(rows: pd.DataFrame) -> pd.DataFrame:
+    def left(n: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         """The back-off weight a(h) of each context, for every slice that needs it."""
-        part, out = int(rows["part"].iloc[0]), []
-        by = {(r.slice, r.name): r.data for r in rows.itertuples()}
-        for n in range(2, order + 1):
-            ids = sorted(i for i, name in by if name == f"asked{n}")
-            if not ids:
-                continue
+        def weigh(rows: pd.DataFrame) -> pd.DataFrame:
+            part, ids, out = int(rows["part"].iloc[0]), sorted(set(rows["slice"])), []
+            by = {(r.slice, r.name): r.data for r in rows.itertuples()}
             asked, kept, lower, need = ([_unpacked(name, by[i, f"{name}{n}"]) for i in ids] for name in ("asked", "kept", "lower", "needed"))
             distinct, entry = np.unique(np.concatenate(asked), return_inverse=True)
             kept, lower = (np.bincount(entry, np.concatenate(x), len(distinct)) for x in (kept, lower))
             weight = (np.maximum(1 - kept, 1e-12) / np.maximum(1 - lower, 1e-12))[entry]
             for i, w, mine in zip(ids, np.split(weight, np.cumsum([len(x) for x in asked])[:-1]), need, strict=True):
                 out += _rows({f"left{n}": w[mine]}, i, part)
-        return _frame(out)
+            return _frame(out)
+        return weigh
 
     stored = F.explode(F.arrays_zip(F.array(*map(F.lit, _STORED)).alias("name"), "data")).alias("x")
     known = corpus.select("slice", F.lit(0).alias("part"), stored).select("slice", "part", "x.*")
-    for table in tables:
-        known = known.unionByName(table)
-    weights = store(_per_slice(known, ask_left).groupBy("part").applyInPandas(left, _ARRAYS), "lm-weights")
+
+    def with_answers(names: list[str]) -> DataFrame:
+        """The corpus with these answers from the tables, and no others: all of it is shuffled."""
+        rows = known
+        for n, table in enumerate(tables, 1):
+            mine = [name for name in names if name.rstrip("0123456789") + str(n) == name]
+            if mine:
+                rows = rows.unionByName(table.filter(F.col("name").isin(mine)))
+        return rows
+
+    # One order at a time, so that the questions of only one lie on disk.
+    weights = []
+    for n in range(2, order + 1):
+        names = [f"total{k}" for k in range(max(1, n - 2), n + 1)] + [f"owner{n}", f"wanted{n - 1}"]
+        weights.append(store(_per_slice(with_answers(names), ask_left(n)).groupBy("part").applyInPandas(left(n), _ARRAYS), "lm-weights"))
 
     def score(s: dict[str, np.ndarray], _: int) -> list[tuple]:
         grams, c = _grams(s, order), s["total1"][s["word"]]
-        share = shares(s, grams)
-        p = share[0]
+        p = shares(s, grams, 1)
         for n in range(2, order + 1):
+            share = shares(s, grams, n)
             weight, need = np.ones(len(grams[n - 2][0])), needed(s, grams, share, n)
             if need.any():
                 weight[need] = s[f"left{n}"]
             backed = np.where(grams[n - 1][1] >= 0, weight[np.roll(grams[n - 2][1], 1)], 1.0) * p
-            p = np.where(share[n - 1] > 0, share[n - 1], backed)
+            p = np.where(share > 0, share, backed)
         base = np.log10((c + 1) / (tokens + types + 1))
         starts = np.append(0, s["ends"][:-1])
         sums = [np.add.reduceat(x, starts) for x in ((c > 0).astype(np.int64), base, np.log10(p))]
         ids = [int(d) if ok else None for d, ok in zip(s["doc"], s["known_id"], strict=True)]
         return list(zip(ids, s["train"].tolist(), np.diff(s["ends"], prepend=0).tolist(), *[x.tolist() for x in sums], strict=True))
 
-    scored = _per_slice(known.unionByName(weights), score,
+    rows = with_answers([f"total{n}" for n in range(1, order + 1)])
+    for table in weights:
+        rows = rows.unionByName(table)
+    scored = _per_slice(rows, score,
                         "doc_id bigint, train boolean, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(int(tokens)).cast("bigint"))
 
