@@ -24,18 +24,25 @@ class Mart:
     """Facts and dimensions of the dashboard mart.
 
     The seller dimension is numbered with a checkpointed job, so it may be
-    given as a function and is then built only when first used.
+    given as a function and is then built only when first used. Where only a
+    seller's state and city are wanted, ``places`` (id, state, city of the
+    listed sellers) gives them without numbering any.
     """
 
     def __init__(self, items: DataFrame, orders: DataFrame, payments: DataFrame,
                  calendar: DataFrame, dictionaries: DataFrame,
-                 sellers: DataFrame | Callable[[], DataFrame]):
+                 sellers: DataFrame | Callable[[], DataFrame], places: DataFrame | None = None):
         self.items = items
         self.orders = orders
         self.payments = payments
         self.calendar = calendar
         self.dictionaries = dictionaries
         self._sellers = sellers
+        self._places = places
+
+    @property
+    def places(self) -> DataFrame:
+        return self._places if self._places is not None else self.sellers.select("id", "state", "city")
 
     @property
     def sellers(self) -> DataFrame:
@@ -186,7 +193,9 @@ def build_mart(tables: Tables) -> Mart:
     orders = mart_orders(tables, items)
     return Mart(items=items, orders=orders, payments=mart_payments(tables, orders),
                 calendar=mart_calendar(tables), dictionaries=mart_dictionaries(tables, items),
-                sellers=lambda: mart_sellers(tables, items))
+                sellers=lambda: mart_sellers(tables, items),
+                places=unique_rows(tables.sellers, "sellers").select(
+                    F.col("seller_id").alias("id"), F.col("seller_state").alias("state"), F.col("seller_city").alias("city")))
 
 
 class EncodedMart:

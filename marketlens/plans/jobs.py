@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.schemas import CURRENCY, PRIMARY_KEYS, SCHEMAS
-from marketlens.operators import (approx, baskets, constraints, dedup, delivery_model, finance, geography,
-                                  graph, mart as mart_ops, model, quality, reports, review_text, scores,
+from marketlens.operators import (approx, backlog, baskets, constraints, dedup, delivery_model, finance,
+                                  geography, graph, mart as mart_ops, model, quality, reports, review_text, scores,
                                   slices, views)
 from marketlens.operators.cleaning import (backfill_categories, clean_categories,
                                            ensure_unknown_category, fill_blank_categories)
@@ -630,6 +630,10 @@ def late_delivery_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return finance.late_delivery_causes(t, views.order_summary(t))
 
 
+def daily_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backlog.daily_order_backlog(read_table(spark, tables_dir, "shop_orders"))
+
+
 # Scale-out estimates, graph and model -----------------------------------------------------
 
 def approx_customers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

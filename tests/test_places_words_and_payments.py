@@ -7,7 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import delivery_model, finance, geography
+from marketlens.operators import backlog, delivery_model, finance, geography
 from marketlens.operators.review_text import review_words
 from marketlens.sources.tables import read_tables, tables_from_rows
 
@@ -76,3 +76,18 @@ def test_predictions_use_nothing_that_happens_after_the_purchase(spark, data_dir
     after = {r.order_id: r.predicted_days for r in delivery_model.delivery_time_forecast(t.with_tables(shop_orders=orders)).collect()}
     assert after == pytest.approx({i: r.predicted_days for i, r in before.items()})
     assert delivery_model.delivery_time_forecast(tables_from_rows(spark, {})).count() == 0
+
+
+def test_backlog_by_hand(spark):
+    at = lambda day, hour=12: day and datetime(2020, 1, day, hour)
+    order = lambda name, status, *days: (name, "c", status, *map(at, days))
+    rows = [order("a", "delivered", 1, 2, 3, 5, 4), order("a", "delivered", 1, 2, 3, 5, 4), order("same day", "delivered", 2, 2, 2, 2, 1),
+            order("never approved", None, 2, None, 4, None, 3), order("waits", "created", 6, None, None, None, None),
+            order("no date", "delivered", 1, 1, 1, None, 1), order("dropped", "canceled", 1, 1, None, None, 1), order("none", "created", *[None] * 5)]
+    got = {(r.day.day, r.stage): (r.open_orders, r.overdue_orders) for r in
+           backlog.daily_order_backlog(tables_from_rows(spark, {"shop_orders": rows}).shop_orders).collect()}
+    some = {(1, "awaiting_approval"): (1, 0), (2, "awaiting_approval"): (1, 0), (2, "awaiting_handover"): (1, 0),
+            (3, "awaiting_approval"): (1, 1), (3, "in_transit"): (1, 0), (4, "in_transit"): (2, 2), (5, "in_transit"): (1, 1),
+            (6, "in_transit"): (1, 1), (6, "awaiting_approval"): (1, 0)}
+    assert got == {(day, stage): some.get((day, stage), (0, 0)) for day in range(1, 7) for stage in backlog.STAGES}
+    assert backlog.daily_order_backlog(tables_from_rows(spark, {"shop_orders": rows[-1:]}).shop_orders).count() == 0

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from marketlens.operators import mart
 from marketlens.plans import jobs
 
 QUERY_JOBS = [
@@ -19,7 +20,7 @@ QUERY_JOBS = [
     "mart_calendar", "mart_dictionaries", "customer_first_month", "slice_orders", "slice_items",
     "slice_kpis", "slice_monthly", "slice_top_categories", "slice_top_states", "slice_payment_mix",
     "slice_delivery_scores", "slice_top_sellers", "slice_cohort_matrix", "revenue_reconciliation",
-    "kpi_path_comparison", "approx_customers_by_state", "approx_monthly_customers",
+    "kpi_path_comparison", "approx_customers_by_state", "approx_monthly_customers", "daily_order_backlog",
 ]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -32,6 +33,14 @@ def test_plan_has_no_python_udfs_or_pairing_joins(spark, data_dir, name):
     assert not [node for node in FORBIDDEN if node in plan], plan
 
 
+def test_top_sellers_are_looked_up_without_numbering_all(spark, data_dir, monkeypatch):
+    def numbered(*args, **options):
+        raise AssertionError("all sellers were numbered")
+
+    monkeypatch.setattr(mart, "dense_index", numbered)
+    assert jobs.slice_top_sellers(spark, os.path.join(data_dir, "sf0.001")).count() == 12
+
+
 def test_items_are_not_shuffled_on_the_category(spark, data_dir):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -13,6 +13,7 @@ SCHEMAS = {
     "delivery_time_forecast": "order_id string, delivery_days bigint, predicted_days double",
     "freight_share_by_state": "customer_state string, orders bigint, revenue decimal(22,2), freight_value decimal(22,2), freight_share decimal(12,4)",
     "geolocation_coverage": "zip_prefix int, customers bigint, sellers bigint, points_inside bigint, points_outside bigint",
+    "daily_order_backlog": "day date, stage string, open_orders bigint, overdue_orders bigint",
     "late_delivery_causes": "order_month date, responsible string, late_orders bigint, average_days_late decimal(12,2), average_review_score decimal(12,2)",
     "order_payment_audit": "order_id string, order_status string, order_total decimal(22,2), paid decimal(22,2), difference decimal(23,2), finding string",
     "payment_installments_by_category": "category_name string, orders bigint, payment_rows bigint, average_installments decimal(12,2), credit_card_share decimal(12,4)",
