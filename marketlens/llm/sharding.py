@@ -16,6 +16,7 @@ in four steps, none of which needs a global sort or an unbounded task:
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ SHARDS = 40
 #: Sampled records per range; the sizes of ranges then differ by about an eighth.
 SAMPLES_PER_RANGE = 64
 ROWS_PER_RANGE = 1_000_000
-#: A group stays in one shard unless it is larger than this part of a shard,
-#: which is also what whole groups may add to or take from a shard's size.
+#: A group stays in one shard unless it is larger than this part of a shard and
+#: than every single record, which no cut can make smaller. Shard sizes may be
+#: off by as much.
 WHOLE_GROUP = 0.05
 _LOWEST = -(2 ** 63)
 
@@ -44,11 +46,12 @@ def range_of(group: Column, tie: Column, splitters: list[tuple[int, int]]) -> Co
         F.get(table, at + step - 1) <= point, step).otherwise(0))
 
 
-def sampled_splitters(keys: DataFrame, total: int, ranges: int) -> list[tuple[int, int]]:
+def sampled_splitters(keys: DataFrame, total: int, ranges: int, whole: float = 0) -> list[tuple[int, int]]:
     """Boundaries between ``ranges`` ranges of about equal size.
 
     ``keys`` has the columns g, t and size. A record is sampled with a
     probability in proportion to its size, at most 1, and weighs the inverse.
+    Groups up to the size ``whole`` are never subdivided.
     """
     chance = F.least(F.lit(1.0), F.col("size") * F.lit(SAMPLES_PER_RANGE * ranges / total))
     draw = F.pmod(F.xxhash64("g", "t", F.lit("sample")), F.lit(2 ** 31)) / F.lit(2.0 ** 31)
@@ -59,9 +62,11 @@ def sampled_splitters(keys: DataFrame, total: int, ranges: int) -> list[tuple[in
                        / F.sum("w").over(Window.partitionBy()) * ranges)
     rows = (sample.withColumn("q", quantile).groupBy("q").agg(F.min(F.struct("g", "t")).alias("s"))
             .filter("q > 0").select("s.*").orderBy("g", "t").collect())
-    groups = [r.g for r in rows]
-    # A boundary falls between groups; a group that several boundaries hit is subdivided.
-    return sorted({(g, _LOWEST) for g in groups} | {(r.g, r.t) for r in rows if groups.count(r.g) > 1})
+    hits = Counter(r.g for r in rows)
+    # A boundary falls between groups; a group that several boundaries hit is subdivided,
+    # if these are more than a whole group gets, with a quarter for the error of the sample.
+    most = 1 + 1.25 * whole * ranges / total
+    return sorted({(g, _LOWEST) for g in hits} | {(r.g, r.t) for r in rows if hits[r.g] > most})
 
 
 def shard_by_size(records: DataFrame, shards: int, size: Column, group: Column, tie: Column) -> DataFrame:
@@ -69,17 +74,19 @@ def shard_by_size(records: DataFrame, shards: int, size: Column, group: Column,
 
     ``size`` is a whole number above 0; shards are off their mean by at most
     WHOLE_GROUP of it, or by little more than the largest record. Records that
-    are equal in ``group`` share a shard unless together they exceed that part. ``tie`` tells the records of a
-    group apart. Nulls in either are a value like any other; repeated rows all
+    are equal in ``group`` share a shard unless together they exceed both.
+    ``tie`` tells the records of a group apart. Nulls in either are a value like any other; repeated rows all
     stay; an empty input gives an empty result. Columns of the input named
     shard or slot are replaced.
     """
     rows = records.select(F.struct("*").alias("record"), F.xxhash64(group).alias("g"),
                           F.xxhash64(tie, F.lit("tie")).alias("t"), size.cast("bigint").alias("size"))
     keys = store(rows.select("g", "t", "size"), "shard-keys")
-    totals = keys.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("size"), F.lit(1)).alias("size")).first()
+    totals = keys.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("size"), F.lit(1)).alias("size"),
+                      F.coalesce(F.max("size"), F.lit(0)).alias("largest")).first()
+    whole = max(WHOLE_GROUP * totals.size / shards, totals.largest)
     ranges = max(4 * shards, math.ceil(totals.n / ROWS_PER_RANGE))
-    splitters = sampled_splitters(keys, totals.size, ranges)
+    splitters = sampled_splitters(keys, totals.size, ranges, whole)
 
     def placed(part: DataFrame) -> DataFrame:
         """The shard of each row, and the row's number in the whole order."""
@@ -89,7 +96,7 @@ def shard_by_size(records: DataFrame, shards: int, size: Column, group: Column,
         upto = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
         part = (part.withColumn("upto", upto).withColumn("nth", F.row_number().over(order))
                 .withColumn("all", F.sum("size").over(same)).withColumn("last", F.max("upto").over(same)))
-        middle = F.when(F.col("all") <= WHOLE_GROUP * totals.size / shards, F.col("last") - F.col("all") / 2
+        middle = F.when(F.col("all") <= whole, F.col("last") - F.col("all") / 2
                         ).otherwise(F.col("upto") - F.col("size") / 2)
         shard = F.least(F.lit(shards - 1), F.floor((F.col("size_before") + middle) * (shards / totals.size)))
         # offsets has one row per range, so its size doesn't depend on the corpus

@@ -61,6 +61,16 @@ def test_groups_of_a_few_hundredths_of_a_shard_stay_whole(spark):
     assert len(counts) == 4 and all(abs(n - 5000) <= 250 for n in counts)
 
 
+def test_groups_no_larger_than_the_largest_record_stay_whole(spark):
+    large = F.when(F.col("id") == 0, 4000).otherwise(10)  # two fifths of a shard; groups are up to a third
+    df = spark.range(9_600).select("id", F.when(F.col("id") == 0, -1).otherwise(F.col("id") % 29).alias("text"), large.alias("bytes"))
+    out = sharding.shard_by_size(df, 10, F.col("bytes"), F.col("text"), F.col("id"))
+    assert out.count() == 9_600
+    assert out.groupBy("text").agg(F.countDistinct("shard").alias("n")).filter("n > 1").count() == 0
+    sizes = [r.n for r in out.groupBy("shard").agg(F.sum("bytes").alias("n")).collect()]
+    assert len(sizes) == 10 and all(abs(n - 9999) <= 4000 for n in sizes)
+
+
 def test_sharding_an_empty_table(spark):
     df = spark.createDataFrame([], DOCS)
     assert sharding.shard_by_size(df, 4, F.lit(1), F.col("text"), F.col("doc_id")).count() == 0
