@@ -49,7 +49,8 @@ def in_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """The documents with their shard and slot.
 
     The copies of a text share a shard, unless together they are more than a
-    twentieth of one: those may be cut where a shard ends, to keep sizes near equal.
+    twentieth of one and than the longest text: those may be cut where a shard
+    ends, to keep sizes near equal.
     """
     return shard_by_size(docs, SHARDS, text_bytes(), F.col("text"), F.col("doc_id"))
 
