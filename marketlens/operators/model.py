@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators import views
+from marketlens.session import shared_dir
 from marketlens.sources.tables import Tables
 
 FEATURES = ["delivery_days", "delayed", "delivery_known", "revenue", "freight_value",
@@ -65,10 +66,12 @@ def negative_review_risk(tables: Tables, summary: DataFrame | None = None) -> Da
     """Every reviewed order with its label, predicted risk and whether it was held out.
 
     The model learns from the training share only; accuracy is judged on the
-    held-out orders, which it never saw.
+    held-out orders, which it never saw. Every step of the training and the
+    scoring reads the features again, so they are computed once and kept.
     """
     s = summary if summary is not None else views.order_summary(tables)
-    features = risk_features(s)
+    shared_dir(tables.shop_orders.sparkSession)
+    features = risk_features(s).checkpoint()
     fitted = fit_risk_model(training(features))
     scored = fitted.transform(features)
     return scored.select(

@@ -43,6 +43,11 @@ def test_risk_model_beats_chance_on_held_out_orders(t):
     assert scored.filter("held_out").join(training_ids, "order_id").count() == 0
 
 
+def test_risk_model_computes_its_features_once(t):
+    scored = model.negative_review_risk(t)
+    assert scored.inputFiles() == []  # the kept features, not the raw tables
+
+
 def test_encoding_is_dense_and_ordered(t):
     m = mart.build_mart(t)
     enc = mart.mart_encode(m)
