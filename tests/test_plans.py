@@ -58,3 +58,11 @@ def test_items_are_not_shuffled_on_the_category(spark, data_dir):
                     break
                 below.append(other)
             assert not any("order_item_id" in other for other in below), plan
+
+
+def test_items_meet_the_wide_orders_last(spark, data_dir):
+    """No join after the orders shuffles their columns again."""
+    enriched = jobs.order_items_enriched(spark, os.path.join(data_dir, "sf0.001"))
+    plan = enriched._jdf.queryExecution().optimizedPlan().toString()
+    first_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "order_id" in first_join
