@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.schemas import PRIMARY_KEYS
 from marketlens.operators.constraints import FOREIGN_KEYS, breaks, domain_rules, primary_key_rule
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import Tables, kept
 
 #: Parents first.
 LOAD_ORDER = ("product_categories", "customers", "sellers", "geolocation", "products", "shop_orders",
@@ -22,11 +22,6 @@ RULES = "broken_rules"
 _COPIES, _ROW = "_copies", "_row"
 
 
-def _kept(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _references(df: DataFrame, name: str, accepted: dict[str, DataFrame]) -> tuple[DataFrame, list[Column]]:
     """``df`` with a mark for each reference that finds an accepted parent, and the rules on these."""
     rules = []
@@ -48,10 +43,10 @@ def _route(df: DataFrame, name: str, accepted: dict[str, DataFrame], path: str)
     null_key = F.exists(F.array(*[F.col(k).isNull() for k in key]), lambda missing: missing)
     rules = [F.when(null_key, primary_key_rule(name)), *references,
              *[F.when(breaks(holds), rule) for rule, table, holds in domain_rules() if table == name]]
-    routed = _kept(rows.select(*columns, _COPIES, F.array_compact(F.array(*rules)).alias(RULES),
+    routed = kept(rows.select(*columns, _COPIES, F.array_compact(F.array(*rules)).alias(RULES),
                                F.monotonically_increasing_id().alias(_ROW)), f"{path}/{name}")
     # Of differing rows that share a key and break no other rule, one is accepted.
-    contested = _kept(routed.filter(F.size(RULES) == 0).groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(_ROW).alias("_first"))
+    contested = kept(routed.filter(F.size(RULES) == 0).groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(_ROW).alias("_first"))
                       .filter("n > 1").drop("n"), f"{path}/{name}_contested")
     loses = (F.size(RULES) == 0) & (F.col(_ROW) > F.col("_first"))
     return routed.join(contested, list(key), "left").select(

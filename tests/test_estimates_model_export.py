@@ -98,3 +98,28 @@ def test_rebuilt_mart_drops_months_that_are_gone(spark, tmp_path):
     jobs.write_mart(mart.build_mart(tables([2])), path)
     months = sorted(r.month for r in jobs.read_mart(spark, path).orders.collect())
     assert months == ["2021-02"]
+
+
+def test_mart_with_kept_facts_has_the_same_parts_and_reads_no_table_twice(spark, tmp_path):
+    from datetime import datetime
+    from decimal import Decimal as D
+    from marketlens.sources.tables import tables_from_rows
+
+    # Made-up orders: one without a purchase time, whose state still is a filter option, and one without items.
+    orders = [("o1", "c1", "delivered", datetime(2021, 1, 2), None, datetime(2021, 1, 3), datetime(2021, 1, 5), None),
+              ("o2", "c2", "delivered", None, None, None, None, None),
+              ("o3", "c3", "shipped", datetime(2021, 2, 2), None, None, None, None)]
+    raw = tables_from_rows(spark, {
+        "customers": [(f"c{i}", f"u{i}", None, None, state) for i, state in ((1, "SP"), (2, "RJ"), (3, "MG"))],
+        "shop_orders": orders, "order_payments": [(f"o{i}", 1, None, 1, D("2.00")) for i in (1, 2, 3)],
+        "order_items": [(f"o{i}", 1, "p1", "s1", None, D("1.00"), D("0.10")) for i in (1, 2)],
+        "order_reviews": [("r1", "o1", 4, None, None, None, None), ("r2", "o1", 1, None, None, None, None)]})
+    plain, kept = mart.build_mart(raw), mart.build_mart(raw, str(tmp_path / "facts"))
+    for part in ("orders", "payments", "dictionaries"):
+        want, got = getattr(plain, part), getattr(kept, part)
+        assert got.columns == want.columns
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), part
+        if part == "dictionaries":
+            assert {r.value for r in got.collect() if r.dimension == "state"} == {"SP", "RJ"}
+    files = {os.path.basename(os.path.dirname(f)) for f in kept.payments.inputFiles()}
+    assert files == {"orders"}
