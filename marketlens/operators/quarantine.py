@@ -19,18 +19,39 @@ from marketlens.sources.tables import Tables, kept
 LOAD_ORDER = ("product_categories", "customers", "sellers", "geolocation", "products", "shop_orders",
               "order_items", "order_payments", "order_reviews")
 RULES = "broken_rules"
-_COPIES, _ROW = "_copies", "_row"
+_COPIES, _ROW, _SHARED, _HASH = "_copies", "_row", "_shared", "_hash"
 
 
-def _references(df: DataFrame, name: str, accepted: dict[str, DataFrame]) -> tuple[DataFrame, list[Column]]:
-    """``df`` with a mark for each reference that finds an accepted parent, and the rules on these."""
+def _distinct(df: DataFrame, key: tuple[str, ...], path: str) -> DataFrame:
+    """The distinct rows of ``df``, with how often each came and whether others may share its key.
+
+    Copies share a key, so rows whose key hash comes only once are distinct and are not shuffled.
+    """
+    hashed = df.withColumn(_HASH, F.xxhash64(*key))
+    repeated = kept(hashed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(_HASH), path)
+    single = hashed.join(repeated, _HASH, "left_anti").select(
+        *df.columns, F.lit(1).cast("bigint").alias(_COPIES), F.lit(False).alias(_SHARED))
+    several = hashed.join(repeated, _HASH, "left_semi").groupBy(*df.columns).agg(
+        F.count(F.lit(1)).alias(_COPIES), F.lit(True).alias(_SHARED))
+    return single.unionByName(several)
+
+
+def _references(df: DataFrame, name: str, table: DataFrame, accepted: dict[str, DataFrame],
+                path: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with a mark for each reference that finds no accepted parent, and the rules on these.
+
+    Only keys meet the parents. Those without one are few as a rule, and as they are stored,
+    Spark knows their size and can look them up without shuffling the rows of ``df``.
+    """
     rules = []
     for rule, child, key, parent, parent_key in FOREIGN_KEYS:
         if child == name:
-            found = f"_found_{key}"
-            parents = accepted[parent].select(F.col(parent_key).alias(key), F.lit(True).alias(found))
-            df = df.join(parents, key, "left")  # accepted parents have distinct keys, so no row multiplies
-            rules.append(F.when(F.col(key).isNotNull() & F.col(found).isNull(), rule))
+            lost = f"_lost_{key}"
+            parents = accepted[parent].select(F.col(parent_key).alias(key))
+            orphans = table.select(key).filter(F.col(key).isNotNull()).distinct().join(parents, key, "left_anti")
+            orphans = kept(orphans, f"{path}/{name}_without_{parent}")
+            df = df.join(orphans.withColumn(lost, F.lit(True)), key, "left")  # distinct keys, so no row multiplies
+            rules.append(F.when(F.col(lost), rule))
     return df, rules
 
 
@@ -39,14 +60,14 @@ def _route(df: DataFrame, name: str, accepted: dict[str, DataFrame], path: str)
     columns, key = df.columns, PRIMARY_KEYS.get(name)
     if not key:  # rows with a generated id never repeat
         return df.withColumn(_COPIES, F.lit(1)).withColumn(RULES, F.array().cast("array<string>"))
-    rows, references = _references(df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES)), name, accepted)
+    rows, references = _references(_distinct(df, key, f"{path}/{name}_repeated"), name, df, accepted, path)
     null_key = F.exists(F.array(*[F.col(k).isNull() for k in key]), lambda missing: missing)
     rules = [F.when(null_key, primary_key_rule(name)), *references,
              *[F.when(breaks(holds), rule) for rule, table, holds in domain_rules() if table == name]]
-    routed = kept(rows.select(*columns, _COPIES, F.array_compact(F.array(*rules)).alias(RULES),
+    routed = kept(rows.select(*columns, _COPIES, _SHARED, F.array_compact(F.array(*rules)).alias(RULES),
                                F.monotonically_increasing_id().alias(_ROW)), f"{path}/{name}")
     # Of differing rows that share a key and break no other rule, one is accepted.
-    contested = kept(routed.filter(F.size(RULES) == 0).groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(_ROW).alias("_first"))
+    contested = kept(routed.filter(F.col(_SHARED) & (F.size(RULES) == 0)).groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min(_ROW).alias("_first"))
                       .filter("n > 1").drop("n"), f"{path}/{name}_contested")
     loses = (F.size(RULES) == 0) & (F.col(_ROW) > F.col("_first"))
     return routed.join(contested, list(key), "left").select(

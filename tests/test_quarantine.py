@@ -5,6 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
+from marketlens.operators import quarantine
 from marketlens.operators.constraints import ConstraintViolation, require_valid
 from marketlens.plans import jobs
 from marketlens.sources import catalog
@@ -76,3 +77,29 @@ def test_a_stopped_switch_is_completed_even_if_the_next_load_is_refused(spark, l
     with pytest.raises(ConstraintViolation):
         jobs.warehouse_full_load(spark, loaded[0], "half_db")
     assert {spark.table(f"half_db.{n}").first().version for n in frames(0)} == {2}
+
+
+def test_rows_are_routed_without_shuffling_them(spark, tmp_path, monkeypatch):
+    """Only keys are shuffled, though no parent table is small enough to be sent to every task."""
+    plans, kept = {}, quarantine.kept
+
+    def noted(df, path):
+        plans[path.rsplit("/", 1)[1]] = df._jdf.queryExecution().executedPlan().toString()
+        return kept(df, path)
+
+    monkeypatch.setattr(quarantine, "kept", noted)
+    day = datetime(2021, 5, 3)
+    rows = {"customers": [(f"c{i}", f"u{i}", 1, "a", "SP") for i in range(5000)],
+            "shop_orders": [(f"o{i}", f"c{i}", "delivered", day, None, None, None, None) for i in range(5002)]}
+    for name, frame in ((n, tables_from_rows(spark, rows).get(n)) for n in quarantine.LOAD_ORDER):
+        frame.write.parquet(f"{tmp_path}/{name}")
+    tables = Tables(**{n: spark.read.parquet(f"{tmp_path}/{n}") for n in quarantine.LOAD_ORDER})
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "12k")
+    try:
+        routed = quarantine.Routed(tables, f"{tmp_path}/routed")
+        assert tuple(routed.counts("shop_orders").first()) == (5002, 0, 2, 5000)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" in plans["shop_orders_without_customers"]
+    assert "SortMergeJoin" not in plans["shop_orders"] and "hashpartitioning(customer_id" not in plans["shop_orders"]
