@@ -4,17 +4,18 @@
 fails the whole load on any unparsable value. ``load_csv_by_name`` binds by
 header name, ignores a byte-order mark and reads empty fields as NULL.
 Quoted fields may hold commas, doubled quotes and line breaks, so files are
-read with ``multiLine`` (such files are not split across tasks; many files
-still load in parallel).
+read with ``multiLine``. Spark reads such a file in one task, so large ones are
+first split into their records by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.schemas import SCHEMAS
+from marketlens.sources import records
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _BOM = "﻿"
@@ -37,6 +38,14 @@ def _reader(spark: SparkSession, table: str):
             .option("timestampFormat", TIMESTAMP_FORMAT))
 
 
+def _load(reader: DataFrameReader, table: str, path: str) -> DataFrame:
+    df = reader.csv(path)
+    if table in ONE_LINE_ROWS or records.largest_file(df.sparkSession, path) <= records.PART_BYTES:
+        return df
+    split = records.split_records(df.sparkSession, path, records.PART_BYTES)
+    return df if split is None else reader.schema(df.schema).option("header", False).option("lineSep", "\n").csv(split)
+
+
 def full_parse(df: DataFrame) -> int:
     """Parse every column of every row and return the row count.
 
@@ -79,8 +88,8 @@ def load_csv_by_name(spark: SparkSession, table: str, path: str, verify: bool =
     A byte-order mark before the first name is ignored; empty fields, quoted
     or not, become NULL; other fields are parsed to the declared types.
     """
-    raw = (_reader(spark, table).option("mode", "FAILFAST").option("inferSchema", False)
-           .option("nullValue", "").csv(path))
+    raw = _load(_reader(spark, table).option("mode", "FAILFAST").option("inferSchema", False)
+                .option("nullValue", ""), table, path)
     renamed = raw.toDF(*[c.lstrip(_BOM) for c in raw.columns])
     df = renamed.select([_parse(f.name, f.dataType) for f in SCHEMAS[table].fields])
     if verify:

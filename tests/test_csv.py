@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from marketlens.sources import records
 from marketlens.sources.csv import load_csv_by_name, load_csv_typed
 
 # Made-up category rows: quoted comma, doubled quote, newline inside a field,
@@ -46,3 +47,22 @@ def test_by_name_load_ignores_bom_and_column_order(spark, tmp_path):
     path = _write(tmp_path, "sellers", text, bom=True)
     rows = sorted(tuple(r) for r in load_csv_by_name(spark, "sellers", path).collect())
     assert rows == [("s1", 1037, None, "SP"), ("s2", 13000, "campinas", None)]
+
+
+# Made-up reviews: a line inside a quoted field may look like a whole record, hold
+# doubled quotes or be empty, and an unquoted field may hold a quote.
+TITLES = ['"x,y\nr9,o9,5,a,b,,\n"', '"say ""hi"",\n"', '5" pipe', '""', '', '"\n\n"', 'plain', '"""\n"""']
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("load", [load_csv_by_name])
+def test_a_large_file_with_line_breaks_in_fields_is_read_in_parts(spark, tmp_path, monkeypatch, load, line_end):
+    text = "".join(f"r{i},o{i},{i % 5 + 1},{TITLES[i % 8]},{TITLES[i // 8 % 8]},2021-05-03 10:00:00,\n" for i in range(320))
+    header = "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp\n"
+    path = _write(tmp_path, "reviews, all", (header + text).replace("\n", line_end), bom=True)
+    whole = load(spark, "order_reviews", path)
+    monkeypatch.setattr(records, "PART_BYTES", 500)
+    parts = load(spark, "order_reviews", path)
+    assert whole.rdd.getNumPartitions() == 1 and parts.rdd.getNumPartitions() > 20
+    assert parts.count() == 320 and parts.schema == whole.schema
+    assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
