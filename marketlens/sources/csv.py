@@ -64,9 +64,8 @@ def load_csv_typed(spark: SparkSession, table: str, path: str, verify: bool = Tr
     ``verify`` every value is parsed now, and any bad value fails the load.
     """
     schema = SCHEMAS[table]
-    df = (_reader(spark, table).schema(schema).option("mode", "FAILFAST")
-          .option("enforceSchema", True).option("nullValue", _NULL_MARKER).option("emptyValue", "")
-          .csv(path))
+    df = _load(_reader(spark, table).schema(schema).option("mode", "FAILFAST")
+               .option("enforceSchema", True).option("nullValue", _NULL_MARKER).option("emptyValue", ""), table, path)
     if verify:
         full_parse(df)
     return df

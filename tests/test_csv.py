@@ -55,7 +55,7 @@ TITLES = ['"x,y\nr9,o9,5,a,b,,\n"', '"say ""hi"",\n"', '5" pipe', '""', '', '"\n
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("load", [load_csv_by_name])
+@pytest.mark.parametrize("load", [load_csv_typed, load_csv_by_name])
 def test_a_large_file_with_line_breaks_in_fields_is_read_in_parts(spark, tmp_path, monkeypatch, load, line_end):
     text = "".join(f"r{i},o{i},{i % 5 + 1},{TITLES[i % 8]},{TITLES[i // 8 % 8]},2021-05-03 10:00:00,\n" for i in range(320))
     header = "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp\n"
@@ -66,3 +66,21 @@ def test_a_large_file_with_line_breaks_in_fields_is_read_in_parts(spark, tmp_pat
     assert whole.rdd.getNumPartitions() == 1 and parts.rdd.getNumPartitions() > 20
     assert parts.count() == 320 and parts.schema == whole.schema
     assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_a_bad_value_in_a_file_read_in_parts_fails_the_load(spark, tmp_path, monkeypatch):
+    rows = "".join(f"s{i},{i if i != 150 else 'abc'},campinas,SP\n" for i in range(200))
+    path = _write(tmp_path, "sellers", "seller_id,seller_zip_code_prefix,seller_city,seller_state\n" + rows)
+    monkeypatch.setattr(records, "PART_BYTES", 500)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load_csv_typed(spark, "sellers", path)
+
+
+@pytest.mark.parametrize("text", ["a,b\rc,d\r", 'a,b\nc,"' + "long\n" * 200 + '"\ne,f\n'])
+def test_files_that_cannot_be_split_are_read_whole(spark, tmp_path, monkeypatch, text):
+    """Lines that end in a carriage return alone, and a field longer than a part."""
+    path = _write(tmp_path, "cats", text)
+    expected = sorted(load_csv_typed(spark, "product_categories", path).collect())
+    monkeypatch.setattr(records, "PART_BYTES", 100)
+    assert records.split_records(spark, path, 100) is None
+    assert sorted(load_csv_typed(spark, "product_categories", path).collect()) == expected != []
